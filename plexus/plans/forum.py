@@ -11,7 +11,7 @@ from plexus import schemas
 from plexus.functions import text as tx
 from plexus.functions import topics
 from plexus.operators import cleaning, keywords
-from plexus.session import run_folder
+from plexus.session import materialize, run_folder
 from plexus.sources import io
 
 
@@ -26,7 +26,7 @@ class ForumKeywords:
 
 def forum_keywords(raw: DataFrame, min_df: int = 3, vocab_size: int = 10_000,
                    stop_words: list[str] | None = None) -> ForumKeywords:
-    docs = cleaning.forum_documents(raw)
+    docs = materialize(cleaning.forum_documents(raw))
     terms = keywords.document_terms(docs, "id", "doc_text", stop_words)
     return ForumKeywords(docs, terms, keywords.vocabulary(terms, min_df, vocab_size))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plexus import schemas
 from plexus.operators import cleaning
 from plexus.plans import forum, qa, sources
-from plexus.session import run_folder
+from plexus.session import materialize, run_folder
 from plexus.sources import io
 
 QUESTION_COLUMNS = [f.name for f in schemas.QUESTION.fields]
@@ -31,7 +31,7 @@ def build_all_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return union
+    return materialize(union)
 
 
 def all_questions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "plexus", master: str | None = None, **conf: str) -> SparkSession:
@@ -50,3 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/plexus/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from it.
+
+    Used where a stage feeds several later stages: they read the written rows
+    instead of recomputing the stage, and the loop or plan above it keeps a
+    short lineage that a lost executor does not have to replay. Writing a
+    table costs one job, where a reliable RDD checkpoint costs two.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
