@@ -78,25 +78,34 @@ def forum_posts_kept(posts: DataFrame, subreddits: list[str] | None = None) -> D
 
 
 def dedupe_forum_posts(posts: DataFrame) -> DataFrame:
-    """One post per id: highest score, earliest, then smallest subreddit, title, author."""
+    """One post per id: highest score, earliest, then smallest subreddit, title, author.
+
+    Remaining ties go to the smaller keyword text, comment count and upvote ratio.
+    """
     order = (
         desc_nulls_last(F.col("score"))
         + asc_nulls_last(F.col("created_utc"))
         + [F.col("subreddit"), F.col("title"), F.col("author")]
-        + asc_nulls_last(F.col("selftext"))
+        + asc_nulls_last(F.col("doc_text"))
         + asc_nulls_last(F.col("num_comments"))
         + asc_nulls_last(F.col("upvote_ratio"))
     )
     return dedupe(posts, ["id"], order)
 
 
+def with_doc_text(posts: DataFrame) -> DataFrame:
+    """Replace the body with the keyword text: cleaned body, or cleaned title when it is empty."""
+    text = tx.choose_text(tx.clean_text(F.col("selftext")), tx.clean_text(F.col("title")))
+    return posts.withColumn("doc_text", text).drop("selftext")
+
+
 def forum_documents(raw: DataFrame) -> DataFrame:
-    """Cleaned forum posts with the keyword text: filtered first, then de-duplicated."""
-    posts = dedupe_forum_posts(forum_posts_kept(flatten_reddit(raw)))
-    return posts.withColumn(
-        "doc_text",
-        tx.choose_text(tx.clean_text(F.col("selftext")), tx.clean_text(F.col("title"))),
-    )
+    """Cleaned forum posts with the keyword text: filtered first, then de-duplicated.
+
+    The text is cleaned before de-duplication so that only the cleaned copy,
+    not the raw body, travels through the shuffle.
+    """
+    return dedupe_forum_posts(with_doc_text(forum_posts_kept(flatten_reddit(raw))))
 
 
 # ------------------------------------------------------------- Q&A-site pages

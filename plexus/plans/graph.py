@@ -17,7 +17,7 @@ from plexus.sources import io
 
 def build_interest_graph(spark: SparkSession, tables_dir: str) -> g.Graph:
     qs = questions.build_all_questions(spark, tables_dir)
-    return g.attach_edges(g.build(qs, interests.build_interests(spark, tables_dir)))
+    return g.attach_edges(g.build(qs, interests.build_interests(spark, tables_dir, all_questions=qs)))
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -203,7 +203,7 @@ def community_topic_popularity(spark: SparkSession, tables_dir: str) -> DataFram
 def match_questions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For each pair of users who met, the ``k`` questions holding most shared keywords."""
     qs = questions.build_all_questions(spark, tables_dir)
-    rows = interests.build_interests(spark, tables_dir)
+    rows = interests.build_interests(spark, tables_dir, all_questions=qs)
     graph = g.build(qs, rows)
     who = interests.build_users_latest(spark, tables_dir)
     shared = users.shared_interests(io.read_raw(spark, tables_dir, "pairings"), who, users.profiles(rows))

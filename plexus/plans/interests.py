@@ -44,9 +44,11 @@ def user_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) ->
 
 
 def build_interests(spark: SparkSession, tables_dir: str, seed: str = "interests",
-                    per_user: bool = True) -> DataFrame:
+                    per_user: bool = True, all_questions: DataFrame | None = None) -> DataFrame:
+    """The interest table; pass ``all_questions`` when the caller already built it."""
     who = build_users_latest(spark, tables_dir).select("user_id", "name")
-    pool = materialize(questions.topic_keyword_pairs_of(questions.build_all_questions(spark, tables_dir)))
+    qs = all_questions if all_questions is not None else questions.build_all_questions(spark, tables_dir)
+    pool = materialize(questions.topic_keyword_pairs_of(qs))
     return materialize(users.draw_interests(who, pool, seed=seed, per_user=per_user))
 
 

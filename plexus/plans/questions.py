@@ -88,7 +88,7 @@ def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     reddit_raw = io.read_raw(spark, tables_dir, "reddit_history")
     posts = cleaning.flatten_reddit(reddit_raw)
     kept = cleaning.forum_posts_kept(posts)
-    reddit = _stage_counts("reddit", posts, kept, cleaning.dedupe_forum_posts(kept),
+    reddit = _stage_counts("reddit", posts, kept, cleaning.dedupe_forum_posts(cleaning.with_doc_text(kept)),
                            forum.build_reddit_trusted(reddit_raw))
 
     items = cleaning.flatten_site_pages(io.read_raw(spark, tables_dir, "site_pages"))
