@@ -164,9 +164,6 @@ def similar_users(spark: SparkSession, tables_dir: str, threshold: float = 0.1,
 
 def _communities(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows = interests.build_interests(spark, tables_dir)
-    path = run_folder(spark, "interest-rows")
-    io.write_table(rows, path)
-    rows = io.read_table(spark, path)
     pairs = user_similarity(rows)
     edges = pairs.select("a", "b", F.col("similarity").alias("w"))
     nodes = users.profiles(rows).select(F.col("user_id").alias("node"))
