@@ -63,3 +63,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote under the checkpoint root and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Rounds:
+    """Tables of an iterative job: each round is written once, then the round before it is removed."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark, self._root, self._count = spark, run_folder(spark, name), 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write one round, which may read the round before it, and continue from the written rows."""
+        path = f"{self._root}/{self._count}"
+        df.write.parquet(path)
+        if self._count:
+            remove_stage(self._spark, f"{self._root}/{self._count - 1}")
+        self._count += 1
+        return self._spark.read.schema(df.schema).parquet(path)
