@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm import contamination, labelled, mixing, quality, sharding, simhash
+from plexus.llm import contamination, fingerprints, labelled, mixing, quality, secrets, sharding, simhash, warc
 from plexus.llm import toxicity as toxic_terms
 
 #: Labelled documents that a classifier is fitted on, at most.
@@ -71,3 +71,47 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", size.alias("size"), F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("doc_id"), 9).alias("grown_shard"),
     )
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of the three basic kinds, a digest of their places, and all spans."""
+    found = secrets.find_secrets(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a copy whose last quarter comes from the next document."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranged, in_order = fingerprints.in_ranges(docs)
+    ranged = ranged.withColumn("n_chars", F.length("text").cast("long")).withColumn("after", F.lead("text").over(in_order))
+    edited = F.expr("concat(left(text, cast(n_chars - n_chars div 4 as int)), left(coalesce(after, ''), cast(n_chars div 4 as int)))")
+    printed = ranged.select("doc_id", "_range", "_border", "n_chars", "text", edited.alias("edited"))
+    printed = fingerprints.add_fingerprint(printed)
+    printed = fingerprints.add_fingerprint(printed, "edited", "edited_fingerprint")
+    printed = printed.select(
+        "doc_id", "_range", "_border", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint"
+    ).withColumn("next_fingerprint", F.lead("fingerprint").over(in_order))
+    return printed.where("NOT _border").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives and list the records that reading them back gives."""
+    records = warc.read_archives(spark, warc.archive_pages(_read(spark, tables_dir, "pages")))
+    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    stored = F.col("record_type") == "response"
+    return records.select(
+        number("record_id").alias("page_id"),
+        F.when(stored, F.length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"),
+    )
