@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 #: Name under which documents without a source are mixed.
 NO_SOURCE = "(none)"
-ROWS_PER_PART = 50_000
-#: More rows than this are joined instead of broadcast.
-BROADCAST_ROWS = 500_000
+#: A source's rows are numbered in parts of about so many rows, so that a large source takes many tasks.
+ROWS_PER_PART = 5_000
+#: The plan of the parts is broadcast if it is no larger than this, else joined.
+BROADCAST_BYTES = 32 << 20
 
 
 def _cycle() -> Column:
@@ -108,7 +109,8 @@ def mix_sources(
     rows = docs.select(F.struct("*").alias("_row"), "source", "doc_id").withColumns(dealt).drop("source", "doc_id")
     rank = F.row_number().over(Window.partitionBy("_name", "_part").orderBy(F.xxhash64(F.lit(seed + 1), "_row.doc_id"), "_row.doc_id"))
     ranked = rows.withColumn("_rank", rank)
-    known = F.broadcast(known) if parts <= BROADCAST_ROWS // 1000 else known
+    if parts * (4 * cycle_slots + 100 * sizes.count()) <= BROADCAST_BYTES:
+        known = F.broadcast(known)
     drawn = ranked.join(known, ["_name", "_part"]).withColumn("_at", F.explode(F.expr(
         "sequence(_offset + _rank - 1, greatest(_offset + _rank - 1, _plan.drawn - 1), _plan.rows)"
     )))

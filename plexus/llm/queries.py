@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm import contamination, fingerprints, labelled, mixing, quality, secrets, sharding, simhash, warc
+from plexus.llm import contamination, fingerprints, labelled, mixing, quality, repeats, secrets, sharding, simhash, warc
 from plexus.llm import toxicity as toxic_terms
 
 #: Labelled documents that a classifier is fitted on, at most.
@@ -115,3 +115,13 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    cut = repeats.remove_repeats(_read(spark, tables_dir, "documents").select("doc_id", "text"), length=200)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).alias("n_removed"),
+        F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -93,8 +93,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(_signed(~mask % (1 << 64)))).alias("bytes"))
         for i, mask in enumerate(free)
     ])
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     postings = (
-        prints.select("fingerprint", "doc_id", F.explode(keys).alias("key"))
+        prints.repartition(partitions, "fingerprint")  # the few bytes read here become many postings
+        .select("fingerprint", "doc_id", F.explode(keys).alias("key"))
         .groupBy("key")
         .agg(F.collect_list(F.struct("fingerprint", "doc_id")).alias("members"))
         .where(F.size("members") > 1)
