@@ -14,19 +14,6 @@ from pyspark.sql import functions as F
 
 from plexus import schemas
 
-# Default favourite choices per preference (callers can pass their own lists).
-DEFAULT_CHOICES = {
-    "favorite_sport": ["Football", "Basketball", "Tennis", "Cycling", "Swimming", "Golf"],
-    "favorite_league": ["Premier League", "NBA", "NFL", "Serie A", "Formula 1", "ATP Tour"],
-    "favorite_athlete": ["Serena Williams", "Lionel Messi", "Usain Bolt", "Simone Biles", "Roger Federer"],
-    "favorite_team": ["Real Madrid", "Chicago Bulls", "Ajax", "Boston Red Sox", "Ferrari F1"],
-    "favorite_brand": ["Apple", "Samsung", "Sony", "Lenovo", "Nokia", "Xiaomi"],
-    "favorite_movie": ["Inception", "Parasite", "The Matrix", "Spirited Away", "Casablanca"],
-    "favorite_genre": ["Drama", "Comedy", "Thriller", "Documentary", "Sci-Fi", "Animation"],
-    "favorite_actor": ["Meryl Streep", "Denzel Washington", "Cate Blanchett", "Song Kang-ho"],
-    "favorite_director": ["Agnes Varda", "Akira Kurosawa", "Greta Gerwig", "Bong Joon-ho"],
-}
-
 # Which flag switches each favourite on.
 FAVORITE_FLAG = {
     "favorite_sport": "sports", "favorite_league": "sports", "favorite_athlete": "sports",
@@ -67,10 +54,9 @@ def _coin(seed: str, what: str, key: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(what), key), F.lit(2)) == 1
 
 
-def assign_preferences(accounts: DataFrame, choices: dict[str, list[str]] | None = None,
+def assign_preferences(accounts: DataFrame, choices: dict[str, list[str]],
                        seed: str = "preferences", none_as_string: bool = False) -> DataFrame:
     """Random interest flags and favourites drawn from ``choices``; repeatable per seed."""
-    choices = DEFAULT_CHOICES if choices is None else choices
     key = F.col("id")
     flags = {f: _coin(seed, f, key) for f in ("sports", "tech", "video")}
     cols = [F.col("id"), F.col("username")] + [flags[f].alias(f) for f in ("sports", "tech", "video")]

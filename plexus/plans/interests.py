@@ -87,12 +87,26 @@ def generate_users(spark: SparkSession, tables_dir: str, out: str | None = None,
     return users_df
 
 
+# Favourites that the test accounts draw from, all invented.
+TEST_CHOICES = {
+    "favorite_sport": ["hill running", "canal rowing", "roof chess"],
+    "favorite_league": ["Lowland Cup", "Harbour League", "Winter Ladder"],
+    "favorite_athlete": ["Ada Quill", "Bram Oster", "Cleo Varn"],
+    "favorite_team": ["Mill Lane Otters", "Dune Walkers", "Ninth Bridge"],
+    "favorite_brand": ["Pellworks", "Ostra", "Kindle Hill Radio"],
+    "favorite_movie": ["The Quiet Ferry", "Salt Weather", "Eleven Lanterns"],
+    "favorite_genre": ["heist", "fable", "court drama"],
+    "favorite_actor": ["Ines Tarrow", "Odd Fenner", "Maya Brisk"],
+    "favorite_director": ["Juno Hale", "Piet Lorn", "Sana Wick"],
+}
+
+
 def assign_preferences(spark: SparkSession, tables_dir: str, out: str | None = None,
                        seed: str = "preferences") -> DataFrame:
     """The public user table: random flags and favourites; written as CSV."""
     from plexus.operators import accounts
 
-    public = accounts.assign_preferences(generated_accounts(spark, tables_dir), seed=seed)
+    public = accounts.assign_preferences(generated_accounts(spark, tables_dir), TEST_CHOICES, seed=seed)
     out = out or run_folder(spark, "accounts-public")
     io.write_csv(public, f"{out}/public_users")
     return public

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plexus import schemas
 from plexus.plans import forum, questions, sources
 from plexus.session import run_folder
 from plexus.sources import io
@@ -43,33 +44,32 @@ def trusted_readback_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readback_report("reddit", reddit).unionByName(readback_report("stack_exchange", sites))
 
 
-# Catalog entries: source, zone, file name, location under the lake root, owner,
-# description, refresh rate and tags. Row counts and quality scores are measured.
-CATALOG_ENTRIES = [
-    ("reddit", "landing", "reddit_history", "landing/reddit/", "ingestion", "Raw historic forum listings",
-     "daily", ["questions", "reddit", "raw"]),
-    ("stack_exchange", "landing", "site_pages", "landing/stack_exchange/", "ingestion",
-     "Raw Q&A-site pages", "none", ["questions", "stack_exchange", "raw"]),
-    ("trivia", "landing", "trivia_batches", "landing/trivia/", "ingestion", "Raw trivia API batches",
-     "none", ["questions", "trivia", "raw"]),
-    ("wikipedia", "landing", "articles", "landing/wikipedia/", "ingestion", "Raw encyclopedia articles",
-     "none", ["articles", "wikipedia", "raw"]),
-    ("users", "landing", "user_exports", "landing/users/", "ingestion", "Dated user exports",
-     "daily", ["users", "raw"]),
-    ("reddit", "trusted", "reddit_questions", "trusted/reddit/", "data_engineering",
-     "Cleaned forum questions with TF-IDF keywords", "daily", ["clean", "reddit", "questions"]),
-    ("stack_exchange", "trusted", "stack_exchange_questions", "trusted/stack_exchange/", "data_engineering",
-     "Cleaned Q&A-site questions with tags", "none", ["clean", "stack_exchange", "questions"]),
-    ("trivia", "trusted", "trivia_questions", "trusted/trivia/", "data_engineering",
-     "Decoded, de-duplicated trivia questions", "none", ["clean", "trivia", "questions"]),
-    ("wikipedia", "trusted", "wikipedia_questions", "trusted/wikipedia/", "data_engineering",
-     "Questions generated from encyclopedia articles", "none", ["clean", "wikipedia", "questions"]),
-    ("all", "exploitation", "interest_graph", "exploitation/graph/", "graph_analysis",
-     "Vertices and edges of questions, keywords, topics and users", "none", ["graph", "questions", "users"]),
-]
+# The raw table that each source's trusted questions come from, and what the exploitation zone joins.
+SOURCE_TABLES = {
+    "reddit": "reddit_history", "stack_exchange": "site_pages", "trivia": "trivia_batches", "wikipedia": "articles",
+    "users": "user_exports",
+}
 
 
-def dataset_catalog(spark: SparkSession, tables_dir: str, root: str = "lake", out: str | None = None) -> DataFrame:
+def _catalog_entries(owner: str) -> list[tuple]:
+    """One entry per dataset, described from the library's own schemas."""
+    entries = []
+    for source, table in SOURCE_TABLES.items():
+        fields = schemas.RAW_TABLES[table].fields
+        dated = any(f.dataType.typeName() in ("date", "timestamp") for f in fields)
+        entries.append((source, "landing", table, f"landing/{table}", owner, "as collected: " + ", ".join(f.name for f in fields),
+                        "with each export" if dated else "when collected", [source, "raw"]))
+        if source != "users":
+            columns = ", ".join(schemas.QUESTION.fieldNames())
+            entries.append((source, "trusted", "questions", f"trusted/{source}", owner, f"cleaned {table}: {columns}",
+                            "after landing", [source, "questions"]))
+    entries.append(("all", "exploitation", "interest_graph", "exploitation/interest_graph", owner,
+                    "questions, keywords, topics and users with their edges", "after trusted", sorted(SOURCE_TABLES)))
+    return entries
+
+
+def dataset_catalog(spark: SparkSession, tables_dir: str, root: str = "lake", owner: str = "corpus pipeline",
+                    out: str | None = None) -> DataFrame:
     """The catalog with measured row counts and quality scores, written as JSON Lines.
 
     A landing dataset's score is the share of its candidate rows that pass the
@@ -77,14 +77,13 @@ def dataset_catalog(spark: SparkSession, tables_dir: str, root: str = "lake", ou
     graph's score is the share of all candidates that reach the canonical table.
     """
     entries = spark.createDataFrame(
-        CATALOG_ENTRIES,
+        _catalog_entries(owner),
         "source string, zone string, file_name string, location string, owner string, description string,"
         " update_frequency string, tags array<string>",
     )
     stages = questions.cleaning_counts(spark, tables_dir)
     raw_rows = None
-    for source, table in [("reddit", "reddit_history"), ("stack_exchange", "site_pages"),
-                          ("trivia", "trivia_batches"), ("wikipedia", "articles"), ("users", "user_exports")]:
+    for source, table in SOURCE_TABLES.items():
         part = io.read_raw(spark, tables_dir, table).agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(source).alias("source"), "rows")
         raw_rows = part if raw_rows is None else raw_rows.unionByName(part)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from plexus import schemas
 from plexus.operators import accounts, users
 
+CHOICES = {name: [f"{name} {i}" for i in range(3)] for name in schemas.FAVORITE_COLUMNS}
+
 
 def _export(day, key_id, name, sports="True", fav="None"):
     return (day, (key_id, name), name, sports, "False", "x", fav, *["None"] * 8, "7")
@@ -61,8 +63,8 @@ def test_accounts_and_hmac(spark):
     assert made[3]["firstName"] == "Bo" and made[3]["lastName"] == "Lee "
     creds = accounts.credential_records(spark.createDataFrame(made), "pw", b"salt").first()
     assert bytes(creds["password_hash"]) == hmac.new(b"salt", b"pw", hashlib.sha256).digest()
-    prefs = accounts.assign_preferences(spark.createDataFrame(made)).collect()
+    prefs = accounts.assign_preferences(spark.createDataFrame(made), CHOICES).collect()
     for r in prefs:
         assert (r["favorite_sport"] is None) == (not r["sports"])
-        assert r["favorite_brand"] is None or r["favorite_brand"] in accounts.DEFAULT_CHOICES["favorite_brand"]
+        assert r["favorite_brand"] is None or r["favorite_brand"] in CHOICES["favorite_brand"]
         assert 0 <= r["tech_dummy_id"] < 32
