@@ -104,7 +104,8 @@ def top_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     posts = _scored_posts(spark, tables_dir).where(F.col("created_utc").isNotNull())
     daily = posts.select(
         "subreddit",
-        F.to_date(tx.epoch_to_timestamp(F.col("created_utc"), keep_fraction=True)).alias("day"),
+        # From the epoch itself, since a timestamp's date depends on the session's time zone.
+        F.date_from_unix_date(F.floor(F.round(F.col("created_utc") * 1e6) / 86_400e6).cast("int")).alias("day"),
         "id",
         "score",
     )
