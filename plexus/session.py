@@ -7,6 +7,9 @@ all executors, so a lost executor never loses a written stage.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,17 @@ def build_session(app_name: str = "plexus", master: str | None = None, **conf: s
     defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    _ship_package(spark)
+    return spark
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the library to the Python workers, which may not have it installed."""
+    if "plexus.zip" not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
+        here = os.path.dirname(os.path.abspath(__file__))
+        packed = os.path.join(tempfile.mkdtemp(prefix="plexus-"), "plexus")
+        spark.sparkContext.addPyFile(shutil.make_archive(packed, "zip", os.path.dirname(here), os.path.basename(here)))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
