@@ -69,14 +69,21 @@ def fingerprint_texts(texts: Sequence[str], samples: int = SAMPLES) -> list[str]
     return out
 
 
-def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", samples: int = SAMPLES) -> DataFrame:
-    """``docs`` with the fingerprint of each whole text; null, empty and blank texts share one."""
+def add_fingerprints(docs: DataFrame, names: dict[str, str], samples: int = SAMPLES) -> DataFrame:
+    """``docs`` with the fingerprints of one or more text columns; ``names`` maps each text column to a new one.
+
+    Null, empty and blank texts share one fingerprint. Versions of a text are
+    best given together, since the words they share are then drawn once.
+    """
 
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(fingerprint_texts(batch.tolist(), samples), dtype="object")
+            found = fingerprint_texts([text for texts in batch for text in texts], samples)
+            yield pd.Series([found[i : i + len(names)] for i in range(0, len(found), len(names))], dtype="object")
 
-    return docs.withColumn(name, F.pandas_udf(fingerprints, "string")(F.coalesce(F.col(text), F.lit(""))))
+    texts = F.array(*[F.coalesce(F.col(text), F.lit("")) for text in names])
+    printed = docs.withColumn("_prints", F.pandas_udf(fingerprints, "array<string>")(texts))
+    return printed.withColumns({name: F.col("_prints")[i] for i, name in enumerate(names.values())}).drop("_prints")
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:

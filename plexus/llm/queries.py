@@ -92,8 +92,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranged = ranged.withColumn("n_chars", F.length("text").cast("long")).withColumn("after", F.lead("text").over(in_order))
     edited = F.expr("concat(left(text, cast(n_chars - n_chars div 4 as int)), left(coalesce(after, ''), cast(n_chars div 4 as int)))")
     printed = ranged.select("doc_id", "_range", "_border", "n_chars", "text", edited.alias("edited"))
-    printed = fingerprints.add_fingerprint(printed)
-    printed = fingerprints.add_fingerprint(printed, "edited", "edited_fingerprint")
+    printed = fingerprints.add_fingerprints(printed, {"text": "fingerprint", "edited": "edited_fingerprint"})
     printed = printed.select(
         "doc_id", "_range", "_border", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint"
     ).withColumn("next_fingerprint", F.lead("fingerprint").over(in_order))
