@@ -22,6 +22,8 @@ SAMPLES = 64
 #: Hexadecimal digits of one sample.
 DIGITS = 8
 _TEXTS_AT_ONCE = 64
+#: Few enough for their random numbers to stay in a processor's cache.
+_WORDS_AT_ONCE = 512
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -57,7 +59,9 @@ def fingerprint_texts(texts: Sequence[str], samples: int = SAMPLES) -> list[str]
         bags = [Counter((t or "").lower().split()) for t in texts[at : at + _TEXTS_AT_ONCE]]
         known = {entry: i for i, entry in enumerate(dict.fromkeys(x for bag in bags for x in bag.items()))}
         words = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w, _ in known], dtype=np.uint64)
-        value, content = _draw(words, np.array([n for _, n in known], dtype=np.int64), samples)
+        counts = np.array([n for _, n in known], dtype=np.int64)
+        blocks = [_draw(words[i : i + _WORDS_AT_ONCE], counts[i : i + _WORDS_AT_ONCE], samples) for i in range(0, len(words), _WORDS_AT_ONCE)]
+        value, content = (np.concatenate(x) for x in zip(*blocks, strict=True)) if blocks else (None, None)
         columns = np.arange(samples)
         for bag in bags:
             if bag:
