@@ -8,8 +8,8 @@ equal samples in two fingerprints estimates that similarity.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 #: Hexadecimal digits of one sample.
 DIGITS = 8
-_TEXTS_AT_ONCE = 64
+_ENTRIES_AT_ONCE = 1 << 16
 #: Few enough for their random numbers to stay in a processor's cache.
 _WORDS_AT_ONCE = 512
 
@@ -34,7 +34,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def _draw(words: np.ndarray, counts: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word and sample: the value that the smallest of a text wins with, and the sample's content.
+    """For each word and sample: the value that the smallest of a text wins with, and the step of the word's weight.
 
     A word's random numbers depend on the word and the sample alone. ``r`` and
     ``c`` follow a gamma distribution of shape 2, ``b`` is uniform; ``t`` is the
@@ -48,29 +48,44 @@ def _draw(words: np.ndarray, counts: np.ndarray, samples: int) -> tuple[np.ndarr
     log_c = np.log(-np.log(part(second, 0, 21) * part(second, 21, 21) / np.float32(2.0**42)))
     b = part(first, 42, 21) / np.float32(2.0**21)
     t = np.floor(np.log(counts.astype(np.float32))[:, None] / r + b)
-    content = _mix(words[:, None] + t.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return log_c - r * (t - b + 1), content.astype(np.uint32)
+    return log_c - r * (t - b + 1), t
+
+
+def _print_bags(entries: Iterable[tuple[str, int]], bags: list[np.ndarray], samples: int) -> list[str]:
+    """Fingerprints of texts whose words and counts are given as places in ``entries``."""
+    found = np.zeros((len(bags), samples), np.uint32)
+    filled = [i for i, own in enumerate(bags) if len(own)]
+    if filled:
+        names, numbers = zip(*entries, strict=True)
+        words = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in names], dtype=np.uint64)
+        counts = np.array(numbers, dtype=np.int64)
+        value, step = (np.empty((len(words), samples), np.float32) for _ in range(2))
+        for i in range(0, len(words), _WORDS_AT_ONCE):
+            block = slice(i, i + _WORDS_AT_ONCE)
+            value[block], step[block] = _draw(words[block], counts[block], samples)
+        best = np.array([bags[i][value[bags[i]].argmin(0)] for i in filled])
+        steps = step[best, np.arange(samples)].astype(np.int64).astype(np.uint64)
+        found[filled] = _mix(words[best] + steps * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint32)
+    return [row.tobytes().hex() for row in found.astype(">u4")]
 
 
 def fingerprint_texts(texts: Sequence[str], samples: int = SAMPLES) -> list[str]:
-    """Fingerprints of whole texts; words are parted by white space, and case doesn't count."""
-    out = []
-    for at in range(0, len(texts), _TEXTS_AT_ONCE):
-        bags = [Counter((t or "").lower().split()) for t in texts[at : at + _TEXTS_AT_ONCE]]
-        known = {entry: i for i, entry in enumerate(dict.fromkeys(x for bag in bags for x in bag.items()))}
-        words = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w, _ in known], dtype=np.uint64)
-        counts = np.array([n for _, n in known], dtype=np.int64)
-        blocks = [_draw(words[i : i + _WORDS_AT_ONCE], counts[i : i + _WORDS_AT_ONCE], samples) for i in range(0, len(words), _WORDS_AT_ONCE)]
-        value, content = (np.concatenate(x) for x in zip(*blocks, strict=True)) if blocks else (None, None)
-        columns = np.arange(samples)
-        for bag in bags:
-            if bag:
-                own = np.fromiter((known[x] for x in bag.items()), np.int64, len(bag))
-                best = own[value[own].argmin(0)]
-                out.append(content[best, columns].astype(">u4").tobytes().hex())
-            else:
-                out.append("0" * DIGITS * samples)
-    return out
+    """Fingerprints of whole texts; words are parted by white space, and case doesn't count.
+
+    Texts are taken together until they have ``_ENTRIES_AT_ONCE`` different
+    words and counts, each of which is drawn once for all of them.
+    """
+    out: list[str] = []
+    known: defaultdict[tuple[str, int], int] = defaultdict()
+    known.default_factory = known.__len__
+    bags: list[np.ndarray] = []
+    for text in texts:
+        bags.append(np.array([known[entry] for entry in Counter((text or "").lower().split()).items()], dtype=np.int64))
+        if len(known) >= _ENTRIES_AT_ONCE:
+            out += _print_bags(known, bags, samples)
+            known.clear()
+            bags = []
+    return out + _print_bags(known, bags, samples)
 
 
 def add_fingerprints(docs: DataFrame, names: dict[str, str], samples: int = SAMPLES) -> DataFrame:
