@@ -108,6 +108,36 @@ def forum_documents(raw: DataFrame) -> DataFrame:
     return dedupe_forum_posts(with_doc_text(forum_posts_kept(flatten_reddit(raw))))
 
 
+def flatten_listings(listings: DataFrame) -> DataFrame:
+    """One row per post of daily listing objects, like those of the historic listing, with its ``object_name``."""
+    entries = listings.select("object_name", F.explode("posts").alias("subreddit", "children"))
+    posts = entries.select("object_name", "subreddit", F.explode("children").alias("child")) \
+        .where(F.col("child.data").isNotNull())
+    return posts.select("object_name", "subreddit", "child.data.*")
+
+
+def descending_text(col: Column) -> Column:
+    """A text that sorts ascending where ``col`` sorts descending."""
+    return F.concat(F.translate(F.hex(col), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
+def current_forum_documents(history: DataFrame, listings: DataFrame) -> DataFrame:
+    """Cleaned forum posts of the historic and the daily listings, one per id.
+
+    A daily copy beats a historic one, and of several the one in the object with
+    the greatest name, hence the latest date, wins.
+    """
+    posts = flatten_listings(listings).unionByName(flatten_reddit(history), allowMissingColumns=True)
+    texts = with_doc_text(forum_posts_kept(posts).withColumn("raw_text", F.col("selftext")))
+    order = (
+        [F.col("object_name").isNull(), descending_text(F.col("object_name"))]
+        + desc_nulls_last(F.col("score"))
+        + asc_nulls_last(F.col("created_utc"))
+        + [F.col(c) for c in ("subreddit", "title", "author", "num_comments", "raw_text", "upvote_ratio")]
+    )
+    return dedupe(texts, ["id"], order).drop("object_name", "raw_text")
+
+
 # ------------------------------------------------------------- Q&A-site pages
 
 def flatten_site_pages(raw: DataFrame) -> DataFrame:

@@ -2,9 +2,7 @@
 
 Interest sampling never pairs every user with every topic keyword. Topics and
 keywords get dense per-topic indices once; each user then draws its indices
-inside its own row (a seeded permutation when the range is small, seeded
-draws with duplicates removed when it is large) and an equi-join on
-``(topic, index)`` fetches the keywords. Work is proportional to the rows
+inside its own row and an equi-join on ``(topic, index)`` fetches the keywords. Work is proportional to the rows
 produced, and a topic holding a third of all keywords is indexed in many
 salted buckets instead of one task.
 """
@@ -76,30 +74,20 @@ def upsert_users(target: DataFrame | None, updates: DataFrame) -> DataFrame:
 def sample_indices(n: Column, m: int, key: Column) -> Column:
     """``min(m, n)`` distinct pseudo-random indices in ``[0, n)``, keyed by ``key``.
 
-    Up to ``4 * m`` candidates the whole range is shuffled by a keyed hash;
-    above that ``2 * m`` keyed draws are de-duplicated, and a run of
-    consecutive indices after a keyed offset makes up any shortfall.
+    Floyd's sampling: for each of the last ``m`` numbers below ``n``, draw an
+    index up to it, and take the number itself if that index is taken already.
+    Every subset is equally likely, and the work depends on ``m`` alone.
     """
 
     def pick(k: Column, nn: Column) -> Column:
-        small = F.transform(
-            F.slice(
-                F.array_sort(F.transform(F.sequence(F.lit(0).cast("long"), nn - 1),
-                                         lambda i: F.struct(F.xxhash64(k, i).alias("h"), i.alias("i")))),
-                1, m,
+        none = F.array().cast("array<long>")
+        return F.when(nn > 0, F.aggregate(
+            F.sequence(F.greatest(nn - m, F.lit(0).cast("long")), nn - 1), none,
+            lambda taken, last: let(
+                F.pmod(F.xxhash64(k, last), last + 1),
+                lambda drawn: F.array_append(taken, F.when(F.array_contains(taken, drawn), last).otherwise(drawn)),
             ),
-            lambda s: s["i"],
-        )
-        offset = F.pmod(F.xxhash64(k, F.lit("offset")), nn)
-        draws = F.transform(F.sequence(F.lit(0), F.lit(2 * m - 1)), lambda j: F.pmod(F.xxhash64(k, j), nn))
-        fill = let(offset, lambda off: F.transform(F.sequence(F.lit(0), F.lit(2 * m)),
-                                                    lambda j: F.pmod(off + j, nn)))
-        large = F.slice(F.array_distinct(F.concat(draws, fill)), 1, m)
-        return (
-            F.when(nn <= 0, F.array().cast("array<long>"))
-            .when(nn <= 4 * m, small)
-            .otherwise(large)
-        )
+        )).otherwise(none)
 
     return let(key, lambda k: let(n.cast("long"), lambda nn: pick(k, nn)))
 
@@ -160,13 +148,45 @@ def profiles(interests: DataFrame) -> DataFrame:
     )
 
 
+def interest_coverage(pool: DataFrame, interests: DataFrame) -> DataFrame:
+    """Per topic of the pool, how many of its keywords at least one user drew under it."""
+    drawn = interests.select("topic", F.explode("keywords").alias("keyword")).distinct() \
+        .groupBy("topic").agg(F.count(F.lit(1)).alias("drawn"))
+    sizes = pool.groupBy("topic").agg(F.count(F.lit(1)).alias("pool_keywords"))
+    counts = sizes.join(drawn, "topic", "left").select(
+        "topic", "pool_keywords", F.coalesce("drawn", F.lit(0)).cast("long").alias("drawn_keywords"))
+    return counts.withColumn("share", F.col("drawn_keywords") / F.col("pool_keywords"))
+
+
+def user_history(exports: DataFrame) -> DataFrame:
+    """One row per version of a user's profile, with the export dates between which it held.
+
+    A version lasts while the user is in every export with the same values;
+    ``valid_to`` is the first export date after it, or null for current ones.
+    """
+    values = [c for c in USER_COLUMNS if c not in ("user_id", "snapshot_date")]
+    # One row per export date, so the window over all of them is small.
+    in_order = Window.orderBy("snapshot_date")
+    dates = exports.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(in_order).alias("number"), F.lead("snapshot_date").over(in_order).alias("next_date"))
+    daily = user_rows(exports).groupBy("user_id", "snapshot_date").agg(F.min(F.struct(*values)).alias("profile"))
+    own = Window.partitionBy("user_id").orderBy("number")
+    goes_on = (F.lag("number").over(own) == F.col("number") - 1) & F.lag("profile").over(own).eqNullSafe(F.col("profile"))
+    versions = daily.join(dates, "snapshot_date") \
+        .withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("version", F.sum("starts").over(own))
+    return versions.groupBy("user_id", "version").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max_by("next_date", "number").alias("valid_to"),
+        F.min("profile").alias("profile"),
+    ).select("user_id", "valid_from", "valid_to", "profile.*")
+
+
 def _overlap(a: Column, b: Column, shared: Column) -> Column:
     return F.when((F.size(a) > 0) & (F.size(b) > 0),
                   F.size(shared).cast("double") / F.least(F.size(a), F.size(b)).cast("double"))
 
 
-def shared_interests(pairings: DataFrame, users: DataFrame, user_profiles: DataFrame) -> DataFrame:
-    """Shared topics and keywords of every pair of users who met, with overlaps."""
+def pairs_who_met(pairings: DataFrame, users: DataFrame) -> DataFrame:
+    """Each unordered pair of known usernames that met, how often, and their user ids ``uid_a`` and ``uid_b``."""
     resolve = users.where(F.col("username").isNotNull()).groupBy("username").agg(F.min("user_id").alias("uid"))
     pairs = (
         pairings.where(F.col("user_a").isNotNull() & F.col("user_b").isNotNull() & (F.col("user_a") != F.col("user_b")))
@@ -175,10 +195,15 @@ def shared_interests(pairings: DataFrame, users: DataFrame, user_profiles: DataF
     )
     ra = resolve.select(F.col("username").alias("user_a"), F.col("uid").alias("uid_a"))
     rb = resolve.select(F.col("username").alias("user_b"), F.col("uid").alias("uid_b"))
+    return pairs.join(ra, "user_a").join(rb, "user_b")
+
+
+def shared_interests(pairings: DataFrame, users: DataFrame, user_profiles: DataFrame) -> DataFrame:
+    """Shared topics and keywords of every pair of users who met, with overlaps."""
     pa = user_profiles.select(F.col("user_id").alias("uid_a"), F.col("topics").alias("ta"), F.col("keywords").alias("ka"))
     pb = user_profiles.select(F.col("user_id").alias("uid_b"), F.col("topics").alias("tb"), F.col("keywords").alias("kb"))
     empty = F.array().cast("array<string>")
-    joined = pairs.join(ra, "user_a").join(rb, "user_b").join(pa, "uid_a", "left").join(pb, "uid_b", "left")
+    joined = pairs_who_met(pairings, users).join(pa, "uid_a", "left").join(pb, "uid_b", "left")
     ta, tb = F.coalesce("ta", empty), F.coalesce("tb", empty)
     ka, kb = F.coalesce("ka", empty), F.coalesce("kb", empty)
     st = F.array_sort(F.array_intersect(ta, tb))
@@ -188,3 +213,33 @@ def shared_interests(pairings: DataFrame, users: DataFrame, user_profiles: DataF
         st.alias("shared_topics"), sk.alias("shared_keywords"),
         _overlap(ta, tb, st).alias("topic_overlap"), _overlap(ka, kb, sk).alias("keyword_overlap"),
     )
+
+
+def favorite_questions(pairs: DataFrame, users: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
+    """For each favourite that two users who met share, the ``k`` most upvoted questions that name it.
+
+    ``questions`` has ``question_key``, ``title`` and ``upvotes``. A title names a
+    favourite if it holds the favourite's words in a row, whatever their case and
+    punctuation. A favourite's best questions are the same for every pair, so
+    they are ranked once.
+    """
+    of = lambda side: users.select(F.col("user_id").alias(f"uid_{side}"), F.struct(*schemas.FAVORITE_COLUMNS).alias(side))
+    same = F.array(*[
+        F.when(F.col(f"a.{c}") == F.col(f"b.{c}"), F.struct(F.lit(c).alias("field"), F.col(f"a.{c}").alias("favorite")))
+        for c in schemas.FAVORITE_COLUMNS
+    ])
+    shared = pairs.join(of("a"), "uid_a").join(of("b"), "uid_b") \
+        .select("user_a", "user_b", F.explode(F.array_compact(same)).alias("of")).select("user_a", "user_b", "of.*")
+
+    words = lambda c: tx.whitespace_tokens(tx.clean_text(F.col(c)))
+    names = shared.select("favorite").distinct().withColumn("words", words("favorite")).where(F.size("words") > 0) \
+        .select("favorite", F.array_join("words", " ").alias("phrase"), F.size("words").alias("n"))
+    lengths = names.select(F.collect_set("n")).scalar()
+    runs = F.expr("""array_distinct(flatten(transform(filter(lengths, n -> n <= size(words)),
+        n -> transform(sequence(1, size(words) - n + 1), i -> array_join(slice(words, i, n), ' ')))))""")
+    titles = questions.select("*", words("title").alias("words"), lengths.alias("lengths"))
+    named = titles.select("question_key", "title", "upvotes", F.explode(runs).alias("phrase")).join(names, "phrase")
+    best = Window.partitionBy("favorite").orderBy(F.col("upvotes").desc_nulls_last(), F.col("question_key").asc())
+    named = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return shared.join(named, "favorite").select(
+        "user_a", "user_b", "field", "favorite", F.col("rank").cast("int").alias("rank"), "question_key", "title", "upvotes")

@@ -13,6 +13,7 @@ from plexus.functions import topics
 from plexus.operators import cleaning, keywords
 from plexus.session import materialize, run_folder
 from plexus.sources import io
+from plexus.streaming import daily
 
 
 @dataclass
@@ -24,9 +25,9 @@ class ForumKeywords:
     vocabulary: DataFrame  # (term, df, weight)
 
 
-def forum_keywords(raw: DataFrame, min_df: int = 3, vocab_size: int = 10_000,
+def forum_keywords(documents: DataFrame, min_df: int = 3, vocab_size: int = 10_000,
                    stop_words: list[str] | None = None) -> ForumKeywords:
-    docs = materialize(cleaning.forum_documents(raw))
+    docs = materialize(documents)
     terms = keywords.document_terms(docs, "id", "doc_text", stop_words)
     return ForumKeywords(docs, terms, keywords.vocabulary(terms, min_df, vocab_size))
 
@@ -53,13 +54,19 @@ def _trusted_rows(fk: ForumKeywords, top_n: int, blocklist: list[str] | None) ->
 
 def build_reddit_trusted(raw: DataFrame, top_n: int = 4) -> DataFrame:
     """Trusted forum questions with up to ``top_n`` keywords after the length filter."""
-    rows = _trusted_rows(forum_keywords(raw), top_n, blocklist=None)
+    rows = _trusted_rows(forum_keywords(cleaning.forum_documents(raw)), top_n, blocklist=None)
     return cleaning.conform(rows, "reddit", schemas.REDDIT_TRUSTED_COLUMNS)
 
 
+def build_current_questions(history: DataFrame, listings: DataFrame, top_n: int = 4) -> DataFrame:
+    """Trusted forum questions of the historic collection and the latest version of every daily listing."""
+    documents = cleaning.current_forum_documents(history, daily.latest_versions(listings))
+    return cleaning.conform(_trusted_rows(forum_keywords(documents), top_n, blocklist=None), "reddit", schemas.REDDIT_TRUSTED_COLUMNS)
+
+
 def build_reddit_exploitation(raw: DataFrame, top_n: int = 3) -> DataFrame:
     """Exploitation-zone forum rows: three keywords, blocklist applied, no id or author."""
-    rows = _trusted_rows(forum_keywords(raw), top_n, blocklist=tx.GENERIC_WORD_BLOCKLIST)
+    rows = _trusted_rows(forum_keywords(cleaning.forum_documents(raw)), top_n, blocklist=tx.GENERIC_WORD_BLOCKLIST)
     return rows.select(
         F.lit("reddit").alias("source"), "subreddit", "topic", "title", "keywords",
         "upvotes", "num_comments", "created_utc_ts",
@@ -73,6 +80,14 @@ def reddit_trusted(spark: SparkSession, tables_dir: str, out: str | None = None)
     return io.read_table(spark, out)
 
 
+def forum_questions_current(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the daily listings into the trusted forum questions, renew the keywords and replace the table."""
+    out = out or run_folder(spark, "trusted-reddit")
+    history, listings = (io.read_raw(spark, tables_dir, t) for t in ("reddit_history", "listings"))
+    io.write_table(build_current_questions(history, listings), out)
+    return io.read_table(spark, out)
+
+
 def reddit_exploitation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Build and replace the exploitation-zone forum table."""
     out = out or run_folder(spark, "exploitation-reddit")
@@ -82,14 +97,14 @@ def reddit_exploitation(spark: SparkSession, tables_dir: str, out: str | None =
 
 def tfidf_keywords(spark: SparkSession, tables_dir: str, top_n: int = 4) -> DataFrame:
     """Each cleaned post's ``top_n`` heaviest vocabulary terms, before any length filter."""
-    fk = forum_keywords(io.read_raw(spark, tables_dir, "reddit_history"))
+    fk = forum_keywords(cleaning.forum_documents(io.read_raw(spark, tables_dir, "reddit_history")))
     ranked = keywords.ranked_terms(fk.doc_terms, fk.vocabulary, top_n)
     return ranked.select("id", "rank", "term", "weight")
 
 
 def keyword_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forum vocabulary with document frequency and IDF weight."""
-    return forum_keywords(io.read_raw(spark, tables_dir, "reddit_history")).vocabulary
+    return forum_keywords(cleaning.forum_documents(io.read_raw(spark, tables_dir, "reddit_history"))).vocabulary
 
 
 # ----------------------------------------------------------------- top posts

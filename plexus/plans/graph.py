@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from plexus.sources import io
 
 def build_interest_graph(spark: SparkSession, tables_dir: str) -> g.Graph:
     qs = questions.build_all_questions(spark, tables_dir)
-    return g.attach_edges(g.build(qs, interests.build_interests(spark, tables_dir, all_questions=qs)))
+    return g.build(qs, interests.build_interests(spark, tables_dir, all_questions=qs))
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -98,23 +100,17 @@ def question_similarity(graph: g.Graph, threshold: float = 0.2, top_k: int | Non
     return _with_titles(pairs, graph.vertices["Question"])
 
 
-def _store_similarity(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
-    """Upsert IS_SIMILAR_QUESTION-style edges keyed by the unordered pair."""
-    path = run_folder(spark, name)
-    io.write_table(result, path)
-    return io.read_table(spark, path)
-
-
-def similar_questions(spark: SparkSession, tables_dir: str, threshold: float = 0.2) -> DataFrame:
-    """Every question pair whose keyword overlap reaches the threshold."""
+def similar_questions(spark: SparkSession, tables_dir: str, threshold: float = 0.2, out: str | None = None) -> DataFrame:
+    """Every question pair whose keyword overlap reaches the threshold, merged into the edges stored at ``out``."""
     result = question_similarity(_question_graph(spark, tables_dir), threshold)
-    return _store_similarity(spark, result, "similar-questions")
+    return io.upsert_table(result, out or run_folder(spark, "similar-questions"), ["question_a", "question_b"])
 
 
-def similar_questions_topk(spark: SparkSession, tables_dir: str, threshold: float = 0.2, k: int = 10) -> DataFrame:
-    """Question similarity limited to each question's ``k`` best partners."""
+def similar_questions_topk(spark: SparkSession, tables_dir: str, threshold: float = 0.2, k: int = 10,
+                           out: str | None = None) -> DataFrame:
+    """Question similarity limited to each question's ``k`` best partners, merged into the edges stored at ``out``."""
     result = question_similarity(_question_graph(spark, tables_dir), threshold, top_k=k)
-    return _store_similarity(spark, result, "similar-questions-topk")
+    return io.upsert_table(result, out or run_folder(spark, "similar-questions-topk"), ["question_a", "question_b"])
 
 
 def similar_questions_capped(spark: SparkSession, tables_dir: str, threshold: float = 0.2,
@@ -147,8 +143,9 @@ def user_similarity(interest_rows: DataFrame, threshold: float = 0.1, k: int = 1
     return sim.overlap_pairs(memberships, threshold, top_k=k)
 
 
-def similar_users(spark: SparkSession, tables_dir: str, threshold: float = 0.1, k: int = 10) -> DataFrame:
-    """Pairs of users with overlapping topics, each keeping its ``k`` best partners."""
+def similar_users(spark: SparkSession, tables_dir: str, threshold: float = 0.1, k: int = 10,
+                  out: str | None = None) -> DataFrame:
+    """Pairs of users with overlapping topics, each keeping its ``k`` best partners, merged into the edges at ``out``."""
     rows = interests.build_interests(spark, tables_dir)
     pairs = user_similarity(rows, threshold, k)
     names = users.profiles(rows).select("user_id", "name")
@@ -157,7 +154,7 @@ def similar_users(spark: SparkSession, tables_dir: str, threshold: float = 0.1,
     result = pairs.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), "similarity") \
         .join(na, "user_a", "left").join(nb, "user_b", "left") \
         .select("user_a", "user_b", "name_a", "name_b", "similarity")
-    return _store_similarity(spark, result, "similar-users")
+    return io.upsert_table(result, out or run_folder(spark, "similar-users"), ["user_a", "user_b"])
 
 
 # --------------------------------------------------------------- communities
@@ -195,6 +192,58 @@ def community_topic_popularity(spark: SparkSession, tables_dir: str) -> DataFram
         "community_id", "topic", "users", (F.col("users") / F.col("members")).alias("share"))
 
 
+# -------------------------------------------------------------- stored graph
+
+def _similarity_edges(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    return pairs.select(F.col(a).alias("src"), F.col(b).alias("dst"), "similarity")
+
+
+def publish_graph(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge all vertices and edges, similarity and user communities included, into the graph stored at ``out``.
+
+    Two tables are kept there: ``vertices``, with the columns of each question
+    and the community of each user, and ``edges``. Returns both as one table.
+    """
+    out = out or run_folder(spark, "stored-graph")
+    qs = questions.build_all_questions(spark, tables_dir)
+    rows = interests.build_interests(spark, tables_dir, all_questions=qs)
+    graph = g.build(qs, rows)
+    alike = materialize(user_similarity(rows))
+    graph.edges["IS_SIMILAR_QUESTION"] = _similarity_edges(question_similarity(graph, top_k=10), "question_a", "question_b")
+    graph.edges["SIMILAR_USERS"] = _similarity_edges(alike, "a", "b")
+    communities = lv.louvain(
+        graph.vertices["User"].select(F.col("vertex_key").alias("node")), alike.select("a", "b", F.col("similarity").alias("w"))
+    ).select(F.col("node").alias("vertex_key"), "community_id")
+
+    users_in = graph.vertices["User"].join(communities, "vertex_key", "left")
+    asked = graph.vertices["Question"].join(g.question_properties(qs), "vertex_key", "left")
+    labelled = {**graph.vertices, "User": users_in, "Question": asked}
+    vertices, edges = (functools.reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [
+        df.withColumn(kind, F.lit(name)) for name, df in parts.items()
+    ]) for kind, parts in (("label", labelled), ("edge_type", graph.edges)))
+    vertices = io.upsert_table(vertices, f"{out}/vertices", ["label", "vertex_key"])
+    edges = io.upsert_table(edges, f"{out}/edges", ["edge_type", "src", "dst"])
+    none = F.lit(None)
+    return vertices.select(
+        F.col("label").alias("element"), F.col("vertex_key").alias("src"), none.cast("string").alias("dst"),
+        none.cast("double").alias("similarity"), "community_id",
+    ).unionByName(edges.select(F.col("edge_type").alias("element"), "src", "dst", "similarity", none.cast("string").alias("community_id")))
+
+
+def graph_match(spark: SparkSession, tables_dir: str, src_label: str | None = "User",
+                edge_type: str | None = "INTERESTED_IN_TOPIC", dst_label: str | None = "Topic") -> DataFrame:
+    """Both vertices and the edge of every match of a one-hop pattern; ``None`` matches any label or type."""
+    qs = questions.build_all_questions(spark, tables_dir)
+    rows = interests.build_interests(spark, tables_dir, all_questions=qs)
+    graph = g.build(qs, rows)
+    if edge_type in (None, "IS_SIMILAR_QUESTION"):
+        alike = question_similarity(graph, top_k=10)
+        graph.edges["IS_SIMILAR_QUESTION"] = _similarity_edges(alike, "question_a", "question_b")
+    if edge_type in (None, "SIMILAR_USERS"):
+        graph.edges["SIMILAR_USERS"] = _similarity_edges(user_similarity(rows), "a", "b")
+    return g.match(graph, src_label, edge_type, dst_label)
+
+
 # ------------------------------------------------------------------ matching
 
 def match_questions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

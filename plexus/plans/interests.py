@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plexus import schemas
 from plexus.operators import users
+from plexus.operators.graph import keyed_questions
 from plexus.plans import questions
 from plexus.session import materialize, run_folder
 from plexus.sources import io
@@ -46,17 +47,22 @@ def user_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) ->
 def build_interests(spark: SparkSession, tables_dir: str, seed: str = "interests",
                     per_user: bool = True, all_questions: DataFrame | None = None) -> DataFrame:
     """The interest table; pass ``all_questions`` when the caller already built it."""
+    return materialize(_draw(spark, tables_dir, seed, per_user, all_questions))
+
+
+def _draw(spark: SparkSession, tables_dir: str, seed: str, per_user: bool = True,
+          all_questions: DataFrame | None = None) -> DataFrame:
     who = build_users_latest(spark, tables_dir).select("user_id", "name")
     qs = all_questions if all_questions is not None else questions.build_all_questions(spark, tables_dir)
     pool = materialize(questions.topic_keyword_pairs_of(qs))
-    return materialize(users.draw_interests(who, pool, seed=seed, per_user=per_user))
+    return users.draw_interests(who, pool, seed=seed, per_user=per_user)
 
 
 def user_topic_keywords(spark: SparkSession, tables_dir: str, path: str | None = None,
                         seed: str = "interests") -> DataFrame:
     """Draw and publish the interest table (a named table exported as Parquet)."""
     path = path or run_folder(spark, "interests")
-    return io.publish_table(build_interests(spark, tables_dir, seed), INTEREST_TABLE, path)
+    return io.publish_table(_draw(spark, tables_dir, seed), INTEREST_TABLE, path)
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +77,26 @@ def shared_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.shared_interests(pairings, who, users.profiles(build_interests(spark, tables_dir)))
 
 
+def interest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, the share of its keywords that at least one user draws, to check the sampler."""
+    qs = questions.build_all_questions(spark, tables_dir)
+    return users.interest_coverage(questions.topic_keyword_pairs_of(qs), build_interests(spark, tables_dir, all_questions=qs))
+
+
+def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each user's profile over the dated exports, with the dates between which it held."""
+    return users.user_history(io.read_raw(spark, tables_dir, "user_exports"))
+
+
+def favorite_questions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Questions about the favourites that two users who met have in common."""
+    who = build_users_latest(spark, tables_dir)
+    pairs = users.pairs_who_met(io.read_raw(spark, tables_dir, "pairings"), who)
+    titles = keyed_questions(questions.build_all_questions(spark, tables_dir)).groupBy("question_key").agg(
+        F.min("title").alias("title"), F.max("upvotes").alias("upvotes"))
+    return users.favorite_questions(pairs, who, titles, k)
+
+
 def generated_accounts(spark: SparkSession, tables_dir: str, domain: str = "example.com") -> DataFrame:
     from plexus.operators import accounts
 

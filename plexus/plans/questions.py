@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def canonical(df: DataFrame, source: str) -> DataFrame:
     return cleaning.conform(df.drop("source"), source, QUESTION_COLUMNS)
 
 
-def build_all_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag union of the four trusted sources in the canonical schema."""
     parts = [
         canonical(forum.build_reddit_trusted(io.read_raw(spark, tables_dir, "reddit_history")), "reddit"),
@@ -28,16 +30,18 @@ def build_all_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
         canonical(sources.build_trivia_trusted(io.read_raw(spark, tables_dir, "trivia_batches")), "trivia"),
         canonical(qa.build_wikipedia_trusted(spark, tables_dir), "wikipedia"),
     ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return materialize(union)
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def build_all_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical questions, written once for a job that reads them several times."""
+    return materialize(union_sources(spark, tables_dir))
 
 
 def all_questions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the canonical question table and return it."""
     out = out or run_folder(spark, "all-questions")
-    io.write_table(build_all_questions(spark, tables_dir), out)
+    io.write_table(union_sources(spark, tables_dir), out)
     return io.read_table(spark, out)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plexus import schemas
+from plexus.session import materialize
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -65,6 +66,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     writer.save(path)
 
 
+def upsert_table(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Merge ``df`` into the table at ``path``: rows of a known key replace the stored ones, other stored rows stay.
+
+    ``df`` has each key once, without nulls. The merged table is staged under the
+    checkpoint folder first, since a table can't be read while it is replaced.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        df = materialize(df)
+        df = materialize(read_table(spark, path).join(df.select(*keys), keys, "left_anti").unionByName(df))
+    write_table(df, path)
+    return read_table(spark, path)
+
+
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Create or replace a named catalog table stored as Parquet at ``path``."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
