@@ -116,6 +116,12 @@ def flatten_listings(listings: DataFrame) -> DataFrame:
     return posts.select("object_name", "subreddit", "child.data.*")
 
 
+def listed_as_history(listings: DataFrame) -> DataFrame:
+    """Posts of listing objects in the two columns of the historic listing."""
+    entries = listings.select(F.explode("posts").alias("subreddit", "children"))
+    return entries.select("subreddit", F.explode("children").alias("child")).select("subreddit", "child.data")
+
+
 def descending_text(col: Column) -> Column:
     """A text that sorts ascending where ``col`` sorts descending."""
     return F.concat(F.translate(F.hex(col), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))

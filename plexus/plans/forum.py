@@ -59,8 +59,8 @@ def build_reddit_trusted(raw: DataFrame, top_n: int = 4) -> DataFrame:
 
 
 def build_current_questions(history: DataFrame, listings: DataFrame, top_n: int = 4) -> DataFrame:
-    """Trusted forum questions of the historic collection and the latest version of every daily listing."""
-    documents = cleaning.current_forum_documents(history, daily.latest_versions(listings))
+    """Trusted forum questions of the historic collection and the daily listings, each in its latest version."""
+    documents = cleaning.current_forum_documents(history, listings)
     return cleaning.conform(_trusted_rows(forum_keywords(documents), top_n, blocklist=None), "reddit", schemas.REDDIT_TRUSTED_COLUMNS)
 
 
@@ -84,7 +84,7 @@ def forum_questions_current(spark: SparkSession, tables_dir: str, out: str | Non
     """Merge the daily listings into the trusted forum questions, renew the keywords and replace the table."""
     out = out or run_folder(spark, "trusted-reddit")
     history, listings = (io.read_raw(spark, tables_dir, t) for t in ("reddit_history", "listings"))
-    io.write_table(build_current_questions(history, listings), out)
+    io.write_table(build_current_questions(history, daily.latest_versions(listings)), out)
     return io.read_table(spark, out)
 
 

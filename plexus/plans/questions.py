@@ -45,6 +45,28 @@ def all_questions(spark: SparkSession, tables_dir: str, out: str | None = None)
     return io.read_table(spark, out)
 
 
+def questions_from_landing(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+    """Write the canonical question table from the collectors' JSON files and return it.
+
+    ``landing`` holds ``reddit_history/`` and ``reddit/`` (objects that map each
+    subreddit to its posts; the latter are the daily listings), ``site_pages/``
+    (arrays of collections), ``trivia_batches/`` (objects with results) and
+    ``qa_records/`` (arrays of records).
+    """
+    out = out or run_folder(spark, "all-questions")
+    history = cleaning.listed_as_history(io.read_listings(spark, f"{landing}/reddit_history"))
+    daily = io.read_listings(spark, f"{landing}/reddit").withColumn("object_name", F.concat(F.lit("reddit/"), "object_name"))
+    documents = lambda name, schema: io.read_documents(spark, f"{landing}/{name}", schema)
+    parts = [
+        canonical(forum.build_current_questions(history, daily), "reddit"),
+        canonical(sources.build_stack_exchange_trusted(documents("site_pages", schemas.SITE_PAGES)), "stack_exchange"),
+        canonical(sources.build_trivia_trusted(documents("trivia_batches", schemas.TRIVIA_BATCHES)), "trivia"),
+        canonical(qa.wikipedia_trusted_rows(documents("qa_records", schemas.QA_RECORD)), "wikipedia"),
+    ]
+    io.write_table(functools.reduce(DataFrame.unionByName, parts), out)
+    return io.read_table(spark, out)
+
+
 def question_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions per source with a grand total row."""
     return build_all_questions(spark, tables_dir).rollup("source").agg(F.count(F.lit(1)).alias("questions"))

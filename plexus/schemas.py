@@ -258,3 +258,13 @@ DAILY_POST = T.StructType(
 )
 
 QA_PAIR = T.StructType([T.StructField("q", T.StringType()), T.StructField("a", T.StringType())])
+
+# A generated record: question-answer pairs about one encyclopedia article.
+QA_RECORD = T.StructType(
+    [
+        T.StructField("article_title", T.StringType()),
+        T.StructField("article_content", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("qa_pairs", T.ArrayType(QA_PAIR)),
+    ]
+)

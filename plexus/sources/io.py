@@ -7,6 +7,8 @@ retried task leaves no duplicates behind.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,13 +36,17 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def read_listings(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON object per file whose keys are subreddit names, as a map column."""
-    value_type = schemas.LISTINGS["posts"].dataType
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.input_file_name().alias("object_name"),
-                F.from_json("value", value_type).alias("posts"))
+def read_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.json`` below ``root``, an object whose keys are subreddit names, as a map column.
+
+    ``object_name`` is the file's path below ``root``.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root, wholetext=True)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = re.sub("^[a-zA-Z0-9]+:/*", "", root).strip("/")
+    return files.select(
+        F.regexp_replace(path, rf"^.*?/\Q{folder}\E/", "").alias("object_name"),
+        F.from_json("value", schemas.LISTINGS["posts"].dataType).alias("posts"),
     )
 
 
