@@ -103,7 +103,10 @@ def qa_records(responses: DataFrame, articles: DataFrame) -> DataFrame:
         F.col("answered.category").alias("category"),
         parse_response(F.col("answered.response")).alias("parsed"),
     ).where(F.col("parsed.accepted"))
-    return parsed.join(article_contents(articles), parsed["article_title"] == F.col("title"), "left").select(
+    # Only articles with an answer are grouped, so the other texts stay where they are.
+    answered = responses.where(F.col("response").isNotNull()).select(F.col("article_title").alias("title"))
+    contents = article_contents(articles.join(answered, "title", "left_semi"))
+    return parsed.join(contents, parsed["article_title"] == F.col("title"), "left").select(
         "article_title",
         F.col("content").alias("article_content"),
         "category",
@@ -129,7 +132,8 @@ def with_preview(df: DataFrame, col: str, n: int = 500) -> DataFrame:
 
 def restore_content(records: DataFrame, articles: DataFrame) -> DataFrame:
     """Swap a preview ending in ``...`` for the full article text; adds ``restored``."""
-    full = article_contents(articles).withColumnRenamed("content", "_full")
+    shortened = records.where(F.col("article_content").endswith("...")).select(F.col("article_title").alias("title"))
+    full = article_contents(articles.join(shortened, "title", "left_semi")).withColumnRenamed("content", "_full")
     joined = records.join(full, records["article_title"] == full["title"], "left")
     restored = F.col("article_content").endswith("...") & F.col("_full").isNotNull()
     return joined.select(
@@ -186,7 +190,7 @@ def build_prompts(picks: DataFrame, articles: DataFrame, pairs: int = 2, max_cha
     """One prompt per picked article from its category, title, pair count and excerpt."""
     contents = articles.select(
         article_category(F.col("source_file")).alias("category"), "title", "content"
-    ).groupBy("category", "title").agg(
+    ).join(picks, ["category", "title"], "left_semi").groupBy("category", "title").agg(
         F.min_by(F.col("content"), F.struct(F.col("content").isNull(), F.col("content"))).alias("content")
     )
     joined = picks.join(contents, ["category", "title"], "left")
@@ -222,7 +226,8 @@ def generate(prompts: DataFrame, model_fn: Callable[[str], str], retries: int =
 
     After a failed call the task waits ``backoff_seconds * 2**attempt`` and
     tries again; after ``retries`` failed attempts the response is null and the
-    last error is kept. One ledger row per prompt records the outcome.
+    last error is kept. One ledger row per prompt records the outcome. The
+    prompts are dealt over all shuffle partitions, since the calls are slow.
     """
 
     def call_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,4 +246,6 @@ def generate(prompts: DataFrame, model_fn: Callable[[str], str], retries: int =
                 rows.append((title, category, attempt, pd.Timestamp.now(tz="UTC"), response, error))
             yield pd.DataFrame(rows, columns=GENERATION_SCHEMA.fieldNames())
 
-    return prompts.select("title", "category", "prompt").mapInPandas(call_batches, GENERATION_SCHEMA)
+    partitions = int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = prompts.select("title", "category", "prompt").repartition(partitions, "category", "title")
+    return dealt.mapInPandas(call_batches, GENERATION_SCHEMA)
