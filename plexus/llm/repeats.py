@@ -7,7 +7,9 @@ hash. Equal strings have the same leading part, wherever they stand. Strings in
 a row with one leading part make up a segment. Segments whose leading part
 occurs once hold no repeat, and equal segments repeat as a whole; neither needs
 sorting. The others are gathered by leading part, and a suffix array over each
-gathering puts equal strings side by side.
+gathering puts equal strings side by side. A leading part that very many
+segments share is too common to tell them apart, so these are filed anew under
+longer parts.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ from plexus.llm.suffixes import suffix_array
 from plexus.session import materialize
 
 PART = 64
+#: Leading parts at most this much shorter than the strings aren't made any longer.
+SHORTER = 40
 #: Bytes of segments that one suffix array takes in, unless a single leading part has more.
 GATHERED_BYTES = 1 << 16
-#: Segments of one leading part that a suffix array takes in; the strings of larger groups are counted instead.
+#: Segments of one leading part that a suffix array takes in; larger groups are filed under longer parts.
 MOST_SEGMENTS = 2000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -34,8 +38,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _part_hashes(raw: bytes) -> np.ndarray:
-    """A hash of each part of ``PART`` bytes, from running sums over the powers of a base."""
+def _part_hashes(raw: bytes, width: int) -> np.ndarray:
+    """A hash of each part of ``width`` bytes, from running sums over the powers of a base."""
     size = len(raw)
     if len(_powers[0]) < size + 1:
         for i, factor in enumerate((_BASE, _INVERSE)):
@@ -44,19 +48,22 @@ def _part_hashes(raw: bytes) -> np.ndarray:
             _powers[i] = np.cumprod(steps)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum((np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)) * _powers[1][:size], out=sums[1:])
-    found = (sums[PART:] - sums[:-PART]) * _powers[0][: size - PART + 1]
+    found = (sums[width:] - sums[:-width]) * _powers[0][: size - width + 1]
     found ^= found >> np.uint64(32)
     found *= np.uint64(0xD6E8FEB86659FD93)
     return found ^ (found >> np.uint64(32))
 
 
-def segments(raw: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """Leading part, first start and number of starts for each segment of strings of ``length`` bytes."""
+def segments(raw: bytes, length: int, width: int = PART) -> Iterator[tuple[int, int, int]]:
+    """Leading part, first start and number of starts for each segment of strings of ``length`` bytes.
+
+    Leading parts have ``width`` bytes.
+    """
     if len(raw) < length:
         return
     # The lowest byte tells occurrences of one part apart, so that each has a segment of its own.
-    low = (_part_hashes(raw) & ~np.uint64(255)) | (np.arange(len(raw) - PART + 1, dtype=np.uint64) & np.uint64(255))
-    wide, reach = length - PART + 1, 1
+    low = (_part_hashes(raw, width) & ~np.uint64(255)) | (np.arange(len(raw) - width + 1, dtype=np.uint64) & np.uint64(255))
+    wide, reach = length - width + 1, 1
     while reach * 2 <= wide:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
@@ -103,13 +110,12 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(change[::2].tolist(), change[1::2].tolist(), strict=True))
 
 
-def _scan(length: int):
+def _scan(length: int, width: int):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for name, tag, text in batch.itertuples(index=False):
-                raw = text.encode()
-                for part, start, n in segments(raw, length):
+            for name, tag, raw in batch.itertuples(index=False):
+                for part, start, n in segments(raw, length, width):
                     whole = xxhash.xxh3_64_intdigest(raw[start : start + n + length - 1])
                     rows.append((name, tag, part, whole - (1 << 63), start, n))
                 if len(rows) > 200_000:
@@ -147,17 +153,27 @@ def _sort(length: int):
     return sort
 
 
-def find_repeats(docs: DataFrame, length: int = 200, most_segments: int = MOST_SEGMENTS) -> DataFrame:
+def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """Starts of repeated strings in segments, found by counting each string, which no group size can overburden."""
+    strings = pieces.select(
+        "part", "segment", F.posexplode(F.expr(f"transform(sequence(1, n), i -> substring(raw, i, {length}))")).alias("first", "string")
+    ).select("part", "segment", "first", F.xxhash64("string").alias("a"), F.xxhash64(F.lit(1), "string").alias("b"))
+    counted = strings.join(strings.groupBy("a", "b").agg(F.count("*").alias("uses")).where("uses > 1"), ["a", "b"])
+    return counted.select("part", "segment", "first", (F.col("first") + 1).alias("end"))
+
+
+def find_repeats(docs: DataFrame, length: int = 200, most_segments: int = MOST_SEGMENTS, width: int = PART) -> DataFrame:
     """``id``, ``tag`` and ``starts`` of the texts that hold repeated strings of ``length`` bytes.
 
-    ``docs`` has ``id``, ``tag`` and ``text``; rows with equal ``id`` and ``tag``
-    must have equal texts. ``starts`` are runs (first, end) of the places where a
-    string starts that also starts elsewhere, in the same text or another.
+    ``docs`` has ``id``, ``tag`` and the bytes ``raw``; rows with equal ``id``
+    and ``tag`` must have equal bytes. ``starts`` are runs (first, end) of the
+    places where a string starts that also starts elsewhere, in the same text or
+    another. ``width`` is the size of the leading parts.
     """
     if length < PART:
         raise ValueError(f"length must be {PART} or more")
-    filed = docs.where(F.octet_length("text") >= length).select("id", "tag", "text")
-    filed = materialize(filed.mapInPandas(_scan(length), "id long, tag int, part long, segment long, start int, n int"), "segments")
+    filed = docs.where(F.length("raw") >= length).select("id", "tag", "raw")
+    filed = materialize(filed.mapInPandas(_scan(length, width), "id long, tag long, part long, segment long, start int, n int"), "segments")
     shared = filed.groupBy("part").agg(F.count("*").alias("uses")).where("uses > 1").select("part")
     filed = materialize(filed.join(shared, "part"), "shared-segments")
 
@@ -169,7 +185,7 @@ def find_repeats(docs: DataFrame, length: int = 200, most_segments: int = MOST_S
     wanted = unsettled.groupBy(F.col("one.id").alias("id"), F.col("one.tag").alias("tag")).agg(
         F.collect_list(F.struct("part", "segment", "segments", "one.start", "one.n")).alias("wanted")
     )
-    pieces = docs.join(wanted, ["id", "tag"]).select(F.col("text").cast("binary").alias("raw"), F.explode("wanted").alias("of")).select(
+    pieces = docs.join(wanted, ["id", "tag"]).select("raw", F.explode("wanted").alias("of")).select(
         "of.part", "of.segment", "of.segments", "of.n", F.expr(f"substring(raw, of.start + 1, of.n + {length - 1})").alias("raw")
     )
     pieces = materialize(pieces, "segment-texts")
@@ -179,14 +195,15 @@ def find_repeats(docs: DataFrame, length: int = 200, most_segments: int = MOST_S
         .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
         .sortWithinPartitions("part", "segment").mapInPandas(_sort(length), result)
     )
-    # A part in very many different segments would overburden a task, so its strings are counted one by one.
-    strings = pieces.where(F.col("segments") > most_segments).select(
-        "part", "segment", F.posexplode(F.expr(f"transform(sequence(1, n), i -> substring(raw, i, {length}))")).alias("first", "string")
-    ).select("part", "segment", "first", F.xxhash64("string").alias("a"), F.xxhash64(F.lit(1), "string").alias("b"))
-    counted = strings.join(strings.groupBy("a", "b").agg(F.count("*").alias("uses")).where("uses > 1"), ["a", "b"])
-    counted = counted.select("part", "segment", "first", (F.col("first") + 1).alias("end"))
+    crowded = pieces.where(F.col("segments") > most_segments)
+    if length - width > SHORTER and not crowded.isEmpty():
+        again = crowded.select(F.col("part").alias("id"), F.col("segment").alias("tag"), "raw")
+        again = find_repeats(again, length, most_segments, (width + length) // 2)
+        spread = again.select(F.col("id").alias("part"), F.col("tag").alias("segment"), F.inline("starts"))
+    else:
+        spread = _count_strings(crowded, length)
     whole = distinct.where("uses > 1").select("part", "segment", F.lit(0).alias("first"), F.col("one.n").alias("end"))
-    hits = whole.union(sorted_out).union(counted)
+    hits = whole.union(sorted_out).union(spread)
     return (
         filed.join(hits, ["part", "segment"])
         .groupBy("id", "tag")
@@ -205,9 +222,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.select(
-        F.struct("*").alias("_row"), F.coalesce(F.col("doc_id"), F.xxhash64(text)).alias("id"), F.hash(text).alias("tag"), text.alias("text")
+        F.struct("*").alias("_row"), F.coalesce(F.col("doc_id"), F.xxhash64(text)).alias("id"), F.hash(text).cast("long").alias("tag"), text.alias("text")
     )
-    found = find_repeats(keyed.select("id", "tag", "text"), length)
+    found = find_repeats(keyed.select("id", "tag", F.col("text").cast("binary").alias("raw")), length)
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, starts in batches:

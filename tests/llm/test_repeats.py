@@ -33,7 +33,7 @@ def slow_kept(texts, length):
 
 @pytest.mark.parametrize("most_segments", [repeats.MOST_SEGMENTS, 3])
 def test_repeats_match_a_plain_search(spark, monkeypatch, most_segments):
-    monkeypatch.setattr(repeats.find_repeats, "__defaults__", (200, most_segments))
+    monkeypatch.setattr(repeats.find_repeats, "__defaults__", (200, most_segments, repeats.PART))
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 9)))
     prose = lambda n: " ".join(word() for _ in range(n))
