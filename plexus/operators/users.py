@@ -69,6 +69,32 @@ def upsert_users(target: DataFrame | None, updates: DataFrame) -> DataFrame:
     return picked.select("user_id", *[F.col(f"_u.row.{c}").alias(c) for c in rest])
 
 
+def deleted_users(exports: DataFrame) -> DataFrame:
+    """``user_id`` of the users that the latest export no longer has."""
+    latest = user_rows(latest_export(exports)).select("user_id")
+    return user_rows(exports).select("user_id").distinct().join(latest, "user_id", "left_anti")
+
+
+def erased_usernames(exports: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Every ``username`` that deleted users had in any export, unless a present user holds it."""
+    held = collapse_users(user_rows(latest_export(exports))).select("username")
+    had = user_rows(exports).join(deleted, "user_id", "left_semi").select("username").where("username IS NOT NULL")
+    return had.distinct().join(held, "username", "left_anti")
+
+
+def without_users(exports: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The rows of all exports but those of deleted users; rows without any key stay."""
+    user_id = F.coalesce(F.col("doc_key.id").cast("string"), tx.content_id(F.col("doc_key.name")))
+    return exports.join(deleted, user_id == deleted["user_id"], "left_anti")
+
+
+def without_usernames(pairings: DataFrame, erased: DataFrame) -> DataFrame:
+    """The pairings in which no erased username takes part."""
+    for side in ("user_a", "user_b"):
+        pairings = pairings.join(erased.select(F.col("username").alias(side)), side, "left_anti")
+    return pairings
+
+
 # ------------------------------------------------------------ interest draws
 
 def sample_indices(n: Column, m: int, key: Column) -> Column:

@@ -90,13 +90,9 @@ def _with_titles(pairs: DataFrame, qvertices: DataFrame) -> DataFrame:
 
 
 def question_similarity(graph: g.Graph, threshold: float = 0.2, top_k: int | None = None,
-                        hot_keyword_cap: int | None = None) -> DataFrame:
+                        block_sets: int = sim.BLOCK_SETS) -> DataFrame:
     memberships = graph.edges["HAS_KEYWORD"].select(F.col("src").alias("node"), F.col("dst").alias("item"))
-    exclude = None
-    if hot_keyword_cap is not None:
-        exclude = keyword_degrees_of(graph).where(F.col("questions") > hot_keyword_cap) \
-            .select(F.col("keyword").alias("item"))
-    pairs = sim.overlap_pairs(memberships, threshold, top_k, exclude)
+    pairs = sim.overlap_pairs(memberships, threshold, top_k, block_sets)
     return _with_titles(pairs, graph.vertices["Question"])
 
 
@@ -115,8 +111,11 @@ def similar_questions_topk(spark: SparkSession, tables_dir: str, threshold: floa
 
 def similar_questions_capped(spark: SparkSession, tables_dir: str, threshold: float = 0.2,
                              cap: int = 1000) -> DataFrame:
-    """Similarity that finds candidates only through keywords held by at most ``cap`` questions."""
-    return question_similarity(_question_graph(spark, tables_dir), threshold, hot_keyword_cap=cap)
+    """Question similarity for corpora with very common keywords: no task gets over about ``cap`` holders of one.
+
+    Common keywords are split instead of left out, so no pair is missing.
+    """
+    return question_similarity(_question_graph(spark, tables_dir), threshold, block_sets=cap)
 
 
 def similarity_edges_merge(spark: SparkSession, tables_dir: str, threshold: float = 0.2, k: int = 10,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plexus import schemas
 from plexus.operators import users
-from plexus.operators.graph import keyed_questions
+from plexus.operators.graph import keyed_questions, without_edges, without_vertices
 from plexus.plans import questions
 from plexus.session import materialize, run_folder
 from plexus.sources import io
@@ -44,6 +44,33 @@ def user_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     return io.read_table(spark, out).select(*users.USER_COLUMNS)
 
 
+def erase_deleted_users(spark: SparkSession, tables_dir: str, out: str | None = None, graph: str | None = None) -> DataFrame:
+    """Write all stored datasets without the users who deleted their account; rows kept and removed of each.
+
+    The cleaned datasets go to new tables under ``out``. With ``graph``, the
+    folder of a stored interest graph, its vertices and edges are cleaned too.
+    """
+    out = out or run_folder(spark, "erased")
+    exports, pairings = (io.read_raw(spark, tables_dir, name) for name in ("user_exports", "pairings"))
+    deleted = materialize(users.deleted_users(exports), "deleted-users")
+    collection = materialize(users.upsert_users(None, users.user_rows(exports)), "users")
+    cleaned = {
+        "users": (collection, collection.join(deleted, "user_id", "left_anti")),
+        "user_exports": (exports, users.without_users(exports, deleted)),
+        "pairings": (pairings, users.without_usernames(pairings, users.erased_usernames(exports, deleted))),
+    }
+    if graph:
+        vertices, edges = (io.read_table(spark, f"{graph}/{name}") for name in ("vertices", "edges"))
+        cleaned |= {"vertices": (vertices, without_vertices(vertices, deleted)), "edges": (edges, without_edges(edges, deleted))}
+    count = lambda df: df.select(F.count(F.lit(1))).scalar()
+    report = None
+    for name, (before, after) in cleaned.items():
+        io.write_table(after.select(before.columns), f"{out}/{name}")
+        row = spark.range(1).select(F.lit(name).alias("dataset"), count(io.read_table(spark, f"{out}/{name}")).alias("kept"), count(before).alias("all"))
+        report = row if report is None else report.unionByName(row)
+    return report.select("dataset", "kept", (F.col("all") - F.col("kept")).alias("removed"))
+
+
 def build_interests(spark: SparkSession, tables_dir: str, seed: str = "interests",
                     per_user: bool = True, all_questions: DataFrame | None = None) -> DataFrame:
     """The interest table; pass ``all_questions`` when the caller already built it."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus import schemas
-from plexus.operators import cleaning
+from plexus.operators import cleaning, rewordings
+from plexus.operators.graph import keyed_questions
 from plexus.plans import forum, qa, sources
 from plexus.session import materialize, run_folder
 from plexus.sources import io
@@ -67,6 +68,13 @@ def questions_from_landing(spark: SparkSession, landing: str, out: str | None =
     return io.read_table(spark, out)
 
 
+def repeated_questions(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Questions asked more than once in nearly the same words, so that the app proposes each only once."""
+    asked = keyed_questions(build_all_questions(spark, tables_dir)).groupBy("question_key").agg(
+        F.min("title").alias("title"), F.max("upvotes").alias("upvotes"))
+    return rewordings.repeated_questions(asked, threshold)
+
+
 def question_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions per source with a grand total row."""
     return build_all_questions(spark, tables_dir).rollup("source").agg(F.count(F.lit(1)).alias("questions"))

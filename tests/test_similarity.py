@@ -22,11 +22,10 @@ def _brute(sets, threshold, top_k=None):
     return {p: pairs[p] for p in chosen}
 
 
-def _run(spark, sets, threshold, top_k=None, exclude=None):
+def _run(spark, sets, threshold, top_k=None, block_sets=sim.BLOCK_SETS):
     rows = [(n, i) for n, items in sets.items() for i in items]
     df = spark.createDataFrame(rows, "node string, item string")
-    ex = spark.createDataFrame([(i,) for i in exclude], "item string") if exclude is not None else None
-    return {(r["a"], r["b"]): r["similarity"] for r in sim.overlap_pairs(df, threshold, top_k, ex).collect()}
+    return {(r["a"], r["b"]): r["similarity"] for r in sim.overlap_pairs(df, threshold, top_k, block_sets).collect()}
 
 
 def test_golden_sets(spark):
@@ -47,15 +46,14 @@ def test_against_brute_force(spark):
         assert all(abs(got[p] - want[p]) < 1e-12 for p in want)
 
 
-def test_capped_is_exact_subset(spark):
+def test_splitting_a_common_item_loses_no_pair(spark):
     rng = random.Random(5)
     sets = {f"q{i:02d}": set(rng.sample("abcdef", rng.randint(1, 3))) | {"hot"} for i in range(25)}
     full = _brute(sets, 0.2)
-    got = _run(spark, sets, 0.2, exclude=["hot"])
-    assert set(got) <= set(full)
-    assert all(abs(got[p] - full[p]) < 1e-12 for p in got)
-    for (a, b) in set(full) - set(got):
-        assert sets[a] & sets[b] <= {"hot"}
+    for block_sets in (1, 4):
+        got = _run(spark, sets, 0.2, block_sets=block_sets)
+        assert set(got) == set(full)
+        assert all(abs(got[p] - full[p]) < 1e-12 for p in got)
 
 
 def test_merge_keeps_old_edges(spark):

@@ -4,6 +4,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from plexus import schemas
+from plexus.operators import graph as g
 from plexus.operators import users
 
 DAYS = [dt.date(2025, 1, d) for d in (1, 2, 3, 5)]
@@ -57,3 +58,28 @@ def test_shared_favorites_are_found_in_titles_as_whole_words(spark):
     found = users.favorite_questions(users.pairs_who_met(met, who), who, titles, k=3)
     got = sorted((r.user_a, r.user_b, r.field, r["rank"], r.question_key) for r in found.collect())
     assert got == [("ann", "bob", "favorite_sport", i, q) for i, q in ((1, "q2"), (2, "q1"), (3, "q4"))]
+
+
+def test_deleted_users_leave_every_stored_table(spark):
+    old, new = DAYS[0], DAYS[1]
+    exports = _exports(spark, [
+        (old, 1, "ann", "chess"), (old, 2, "bob", "chess"), (old, 2, "bobby", "chess"), (old, 3, "ann", "golf"), (old, 4, None, None),
+        (new, 1, "ann", "chess"), (new, 1, "ann", "chess"), (old, None, "nokey", "golf"),
+    ])
+    met = spark.createDataFrame([
+        (1, "ann", "bob"), (2, "bobby", None), (3, "ann", None), (4, "ann", "stranger"), (5, "ann", "stranger"), (6, "Bob", "nokey"),
+    ], "pairing_id long, user_a string, user_b string")
+    deleted = users.deleted_users(exports)
+    assert sorted(r.user_id for r in deleted.collect()) == ["2", "3", "4"]
+    left = users.without_users(exports, deleted)
+    assert sorted((r.username, r.snapshot_date) for r in left.collect()) == [("ann", old), ("ann", new), ("ann", new), ("nokey", old)]
+    kept = users.without_usernames(met, users.erased_usernames(exports, deleted))
+    assert sorted(r.pairing_id for r in kept.collect()) == [3, 4, 5, 6]
+    assert users.deleted_users(left).isEmpty()
+
+    vertices = spark.createDataFrame([("User", "1"), ("User", "2"), ("Keyword", "2")], "label string, vertex_key string")
+    edges = spark.createDataFrame([
+        ("INTERESTED_IN_KEYWORD", "1", "2"), ("INTERESTED_IN_KEYWORD", "2", "ink"), ("SIMILAR_USERS", "1", "2"), ("HAS_KEYWORD", "2", "2"),
+    ], "edge_type string, src string, dst string")
+    assert sorted((r.label, r.vertex_key) for r in g.without_vertices(vertices, deleted).collect()) == [("Keyword", "2"), ("User", "1")]
+    assert sorted(r.edge_type for r in g.without_edges(edges, deleted).collect()) == ["HAS_KEYWORD", "INTERESTED_IN_KEYWORD"]
