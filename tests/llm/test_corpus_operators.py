@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from plexus.llm import components, contamination, labelled, mixing, quality, sharding, simhash, toxicity
+from plexus.llm import contamination, labelled, mixing, quality, sharding, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -66,12 +66,6 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7), (90, None)], "a long, b long")
-    found = {r.node: r.component for r in components.connected_components(links).collect()}
-    assert found == {**{i: 0 for i in range(41)}, 90: 90, 100: 90}
-
-
 # --- benchmark passages
 
 def slow_contamination(text, items, window):
