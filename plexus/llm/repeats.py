@@ -61,17 +61,18 @@ def segments(raw: bytes, length: int, width: int = PART) -> Iterator[tuple[int,
     """
     if len(raw) < length:
         return
-    # The lowest byte tells occurrences of one part apart, so that each has a segment of its own.
-    low = (_part_hashes(raw, width) & ~np.uint64(255)) | (np.arange(len(raw) - width + 1, dtype=np.uint64) & np.uint64(255))
+    low = hashes = _part_hashes(raw, width)
     wide, reach = length - width + 1, 1
     while reach * 2 <= wide:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
     if reach < wide:
         low = np.minimum(low[: len(low) - (wide - reach)], low[wide - reach :])
-    starts = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
+    # Of equal parts in a string the first one leads. A string that begins with its leading part is the last to hold
+    # it there, so each occurrence has a segment of its own and no segment holds a string twice.
+    starts = np.concatenate([[0], np.flatnonzero((low[1:] != low[:-1]) | (hashes[: len(low) - 1] == low[:-1])) + 1])
     counts = np.diff(np.append(starts, len(low)))
-    yield from zip((low[starts] >> np.uint64(8)).astype(np.int64).tolist(), starts.tolist(), counts.tolist(), strict=True)
+    yield from zip(low[starts].view(np.int64).tolist(), starts.tolist(), counts.tolist(), strict=True)
 
 
 def repeated_starts(raw: bytes, starts: np.ndarray, length: int) -> np.ndarray:

@@ -48,3 +48,14 @@ def test_repeats_match_a_plain_search(spark, monkeypatch, most_segments):
     found = repeats.remove_repeats(docs)
     assert Counter((r.doc_id, bytes(r.kept), r.n_spans) for r in found.collect()) == want
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeats_inside_one_text_are_found_wherever_they_stand(spark):
+    rng = random.Random(3)
+    unique = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    runs = [chr(0x21 + i) * 210 for i in range(12)] + [f"{i:02} again" * 32 for i in range(12)]
+    texts = [unique(256 - 8 * (i % 12) - 60) + run + unique(300) for i, run in enumerate(runs)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeats.remove_repeats(docs).collect()}
+    assert found == dict(enumerate(slow_kept(texts, 200)))
+    assert all(spans == 1 for _, spans in found.values())
