@@ -4,72 +4,115 @@ The mix is a sequence of slots that each take one block of documents. With
 weight ``w``, the k-th block of a source (from 0) is released at slot
 ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Giving each slot to
 the released block that is due first keeps every source within one block of
-its target at any point of the mix. Whole-number weights make the schedule
-repeat after as many slots as they add up to, so one cycle is worked out and
-all blocks of all documents follow from it by arithmetic.
+its target at any point of the mix. Weights are taken as exact fractions, so
+this holds for any number of slots and for sources of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plexus.session import materialize
+
 #: Name under which documents without a source are mixed.
 NO_SOURCE = "(none)"
 #: A source's rows are numbered in parts of about so many rows, so that a large source takes many tasks.
 ROWS_PER_PART = 5_000
-#: The plan of the parts is broadcast if it is no larger than this, else joined.
-BROADCAST_BYTES = 32 << 20
-
-
-def _cycle() -> Column:
-    """The source (from 1) of each slot in one cycle, from ``quota``, the blocks of each source in a cycle."""
-    return F.expr("""
-        aggregate(
-          sequence(0, length - 1),
-          named_struct('given', transform(quota, q -> 0L), 'slots', cast(array() as array<int>)),
-          (done, slot) -> element_at(transform(
-            array(array_min(filter(
-              transform(quota, (q, i) -> named_struct(
-                'due', ((done.given[i] + 1) * length + q - 1) div q,
-                'source', i + 1,
-                'released', (done.given[i] * length) div q)),
-              block -> block.released <= slot)).source),
-            chosen -> named_struct(
-              'given', transform(done.given, (n, i) -> n + if(i + 1 = chosen, 1L, 0L)),
-              'slots', array_append(done.slots, chosen))), 1),
-          done -> done.slots)
-    """)
-
-
-def plan_mix(sizes: DataFrame, block_rows: int, cycle_slots: int) -> DataFrame:
-    """One row per source: its slots in a cycle and how many rows it gives to the mix.
-
-    ``sizes`` has ``name``, ``rows`` and ``weight``. The mix is as short as it can
-    be with every row of every source in it; a source that runs out before the
-    others starts again from its first row.
+#: Blocks of one source whose slots are stored in one row.
+RUN_BLOCKS = 4096
+
+
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportion of the weights as they are written in decimals."""
+    exact = [Fraction(repr(float(w))) for w in weights]
+    common = math.lcm(*[x.denominator for x in exact])
+    return [x.numerator * (common // x.denominator) for x in exact]
+
+
+def deal_slots(shares: Sequence[int], needs: Sequence[int], end: int) -> Iterator[int]:
+    """The source of each slot before ``end``; the first ``needs`` blocks of each source are due by then."""
+    total = sum(shares)
+    given = [0] * len(shares)
+
+    def due(i: int) -> int:
+        slot = -(-(given[i] + 1) * total // shares[i])
+        return min(slot, end) if given[i] < needs[i] else slot
+
+    ready = [(due(i), i) for i in range(len(shares))]
+    heapify(ready)
+    waiting: list[tuple[int, int]] = []
+    for slot in range(end):
+        while waiting and waiting[0][0] <= slot:
+            i = heappop(waiting)[1]
+            heappush(ready, (due(i), i))
+        i = heappop(ready)[1]
+        yield i
+        given[i] += 1
+        heappush(waiting, (given[i] * total // shares[i], i))
+
+
+def plan_length(shares: Sequence[int], needs: Sequence[int]) -> tuple[int, Counter]:
+    """Slots of a mix that holds the needed blocks of every source and little more, and the blocks each source gives."""
+    total = sum(shares)
+
+    def least(end: int) -> list[int]:
+        return [max(n, end * s // total) for s, n in zip(shares, needs, strict=True)]
+
+    low = max((n - 1) * total // s + 1 for s, n in zip(shares, needs, strict=True))
+    high = max(-(-n * total // s) for s, n in zip(shares, needs, strict=True))
+    end = low + bisect_left(range(low, high), True, key=lambda e: sum(least(e)) <= e)
+    while True:
+        given = Counter(deal_slots(shares, needs, end))
+        late = sum(max(0, n - given[i]) for i, n in enumerate(least(end)))
+        if not late:
+            return end, given
+        end += late
+
+
+def _plan(block_rows: int):
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["_name", "_run", "_given", "_slots"]
+        sizes = sorted(row for batch in batches for row in batch.itertuples(index=False, name=None))
+        if not sizes:
+            return
+        names, rows, weights = zip(*sizes, strict=True)
+        shares, needs = whole_shares(weights), [-(-n // block_rows) for n in rows]
+        end, given = plan_length(shares, needs)
+        slots: list[list[int]] = [[] for _ in names]
+        runs, done = [0] * len(names), []
+        for slot, i in enumerate(deal_slots(shares, needs, end)):
+            slots[i].append(slot)
+            if len(slots[i]) == RUN_BLOCKS:
+                done.append((names[i], runs[i], given[i], slots[i]))
+                slots[i] = []
+                runs[i] += 1
+            if len(done) == 100:
+                yield pd.DataFrame(done, columns=columns)
+                done = []
+        done += [(names[i], runs[i], given[i], left) for i, left in enumerate(slots) if left]
+        yield pd.DataFrame(done, columns=columns)
+
+    return plan
+
+
+def plan_mix(sizes: DataFrame, block_rows: int) -> DataFrame:
+    """The slots of each source's blocks, in runs of ``RUN_BLOCKS``, with the number of blocks it gives in all.
+
+    ``sizes`` has ``name``, ``rows`` and ``weight``. Every row of every source is
+    in the mix, which is hardly longer than that takes; a source that runs out
+    before the others starts again from its first row.
     """
-    everything = Window.partitionBy(F.lit(1))
-    quotas = sizes.withColumn(
-        "quota", F.greatest(F.lit(1), F.round(F.lit(cycle_slots) * F.col("weight") / F.sum("weight").over(everything))).cast("long")
-    )
-    cycle = (
-        quotas.agg(F.array_sort(F.collect_list(F.struct("name", "quota", "rows"))).alias("all"))
-        .select("all", F.col("all.quota").alias("quota"), F.expr("aggregate(all.quota, 0L, (a, b) -> a + b)").alias("length"))
-        .where("length > 0")
-        .select("all", "length", _cycle().alias("slots"))
-    )
-    sources = cycle.select("length", "slots", F.posexplode("all").alias("place", "of")).select(
-        "length", "of.name", "of.quota", "of.rows",
-        F.expr("filter(transform(slots, (s, i) -> if(s = place + 1, i, null)), i -> i is not null)").alias("slots"),
-    )
-    last = F.expr(f"(rows - 1) div {block_rows}")
-    ends = last.cast("long") / F.col("quota")
-    sources = sources.withColumn("end", F.floor(ends) * F.col("length") + F.expr(f"slots[cast(((rows - 1) div {block_rows}) % quota as int)]") + 1)
-    sources = sources.withColumn("end", F.max("end").over(everything))
-    return sources.withColumn("drawn", F.lit(block_rows) * (
-        F.expr("end div length") * F.col("quota") + F.expr("size(filter(slots, s -> s < end % length))")
-    ))
+    one = sizes.select("name", "rows", "weight").repartition(1)
+    return materialize(one.mapInPandas(_plan(block_rows), "_name string, _run long, _given long, _slots array<long>"), "mix-plan")
 
 
 def mix_sources(
@@ -79,15 +122,17 @@ def mix_sources(
     """``docs`` with ``mix_position``, from 0 without gaps, and ``mix_epoch``.
 
     Sorted by position, the rows hold every source in proportion to its weight,
-    never a block of ``block_rows`` or more away from it. Weights are rounded to
-    parts of ``cycle_slots``. Without ``weights``, a source weighs its share of
-    the rows to the power of ``flatten``; a source missing from ``weights`` gets
-    the smallest weight given. Every row is in the mix at least once, and the
+    never a block of ``block_rows`` or more away from it. Without ``weights``, a
+    source weighs its share of the rows to the power of ``flatten``; a source
+    missing from ``weights`` gets the smallest weight given. Weights must be
+    above 0. ``cycle_slots`` is accepted from older callers and has no effect. Every row is in the mix at least once, and the
     rows of a source that is too small for its weight come again in further
     epochs. Inside a source, rows follow a seeded hash of ``doc_id``. Rows
     without a source count as one source. Columns named like the two new ones
     are replaced. An empty table gives an empty mix.
     """
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be above 0, since every row is in the mix")
     total = docs.count()
     parts = total // ROWS_PER_PART + 1
     name = F.coalesce(F.col("source").cast("string"), F.lit(NO_SOURCE))
@@ -95,30 +140,36 @@ def mix_sources(
     dealt = {"_name": name, "_part": F.pmod(order, F.lit(parts))}
     counts = docs.select("source", "doc_id").withColumns(dealt).groupBy("_name", "_part").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_name", "_part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select("_name", "_part", "rows", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
     sizes = counts.groupBy(F.col("_name").alias("name")).agg(F.sum("rows").alias("rows"))
     if weights is None:
         weight = F.pow(F.col("rows") / F.lit(max(total, 1)), F.lit(flatten))
     else:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         weight = F.coalesce(given[F.col("name")], F.lit(min(weights.values()))).cast("double")
-    plan = plan_mix(sizes.withColumn("weight", weight), block_rows, cycle_slots)
-    plan = plan.select(F.col("name").alias("_name"), F.struct("rows", "quota", "length", "slots", "drawn").alias("_plan"))
-    known = offsets.join(plan, "_name")
+    plan = plan_mix(sizes.withColumn("weight", weight), block_rows)
+    # Each part comes once in an epoch, with the slots of the blocks that its rows fall into.
+    whole = sizes.select(F.col("name").alias("_name"), F.col("rows").alias("_all")).join(plan.where("_run = 0").select("_name", "_given"), "_name")
+    known = (
+        offsets.join(whole, "_name")
+        .withColumn("mix_epoch", F.explode(F.expr(f"sequence(0L, (_given * {block_rows} - 1 - _offset) div _all)")))
+        .withColumn("_offset", F.expr("_offset + mix_epoch * _all"))
+        .withColumn("_first", F.expr(f"_offset div {block_rows}"))
+        .withColumn("_last", F.expr(f"least((_offset + rows - 1) div {block_rows}, _given - 1)"))
+        .withColumn("_run", F.explode(F.expr(f"sequence(_first div {RUN_BLOCKS}, _last div {RUN_BLOCKS})")))
+        .withColumn("_first", F.expr(f"greatest(_first, _run * {RUN_BLOCKS})"))
+        .join(plan.select("_name", "_run", "_slots"), ["_name", "_run"])
+        .select("_name", "_part", "_offset", "mix_epoch", "_first", F.expr(
+            f"slice(_slots, cast(_first % {RUN_BLOCKS} + 1 as int), cast(least(_last - _first + 1, {RUN_BLOCKS}) as int))"
+        ).alias("_slots"))
+    )
 
     rows = docs.select(F.struct("*").alias("_row"), "source", "doc_id").withColumns(dealt).drop("source", "doc_id")
     rank = F.row_number().over(Window.partitionBy("_name", "_part").orderBy(F.xxhash64(F.lit(seed + 1), "_row.doc_id"), "_row.doc_id"))
     ranked = rows.withColumn("_rank", rank)
-    if parts * (4 * cycle_slots + 100 * sizes.count()) <= BROADCAST_BYTES:
-        known = F.broadcast(known)
-    drawn = ranked.join(known, ["_name", "_part"]).withColumn("_at", F.explode(F.expr(
-        "sequence(_offset + _rank - 1, greatest(_offset + _rank - 1, _plan.drawn - 1), _plan.rows)"
-    )))
-    block = f"(_at div {block_rows})"
-    slot = f"({block} div _plan.quota) * _plan.length + _plan.slots[cast({block} % _plan.quota as int)]"
+    drawn = ranked.join(known, ["_name", "_part"]).withColumn("_at", F.expr("_offset + _rank - 1"))
+    drawn = drawn.withColumn("_block", F.expr(f"_at div {block_rows} - _first")).where("_block >= 0 AND _block < size(_slots)")
     kept = [F.col("_row")[c].alias(c) for c in docs.columns if c not in ("mix_position", "mix_epoch")]
     return drawn.select(
-        *kept,
-        F.expr(f"({slot}) * {block_rows} + _at % {block_rows}").alias("mix_position"),
-        F.expr("_at div _plan.rows").alias("mix_epoch"),
+        *kept, F.expr(f"_slots[cast(_block as int)] * {block_rows} + _at % {block_rows}").alias("mix_position"), "mix_epoch"
     )

@@ -118,6 +118,34 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
     assert max(uses.values()) - min(uses.values()) <= 1
 
 
+def test_mix_keeps_uneven_weights_and_very_small_sources(spark):
+    sources = ["most"] * 9000 + ["some"] * 3000 + ["tiny"] * 2
+    docs = documents(spark, ["t"] * len(sources), sources)
+    weights = {"most": 0.7663, "some": 0.2334, "tiny": 0.0003}
+    mixed = sorted(mixing.mix_sources(docs, weights, block_rows=2).collect(), key=lambda r: r.mix_position)
+    assert [r.mix_position for r in mixed] == list(range(len(mixed)))
+    assert {r.doc_id for r in mixed} == set(range(len(sources)))
+    assert len(mixed) < 1.1 * len(sources)
+    given = Counter()
+    for slot, row in enumerate(mixed[::2], 1):
+        given[row.source] += 1
+        assert all(abs(given[s] - w * slot) < 1 for s, w in weights.items())
+
+
+def test_mix_plan_holds_for_any_weights():
+    rng = np.random.default_rng(5)
+    for _ in range(150):
+        rows = (rng.pareto(0.6, rng.integers(1, 40)) * 3 + 1).astype(int).clip(1, 3000).tolist()
+        shares = mixing.whole_shares([n**0.9 for n in rows])
+        end, blocks = mixing.plan_length(shares, rows)
+        given, total = [0] * len(rows), sum(shares)
+        for slot, source in enumerate(mixing.deal_slots(shares, rows, end), 1):
+            given[source] += 1
+            assert all(abs(n * total - s * slot) < total for n, s in zip(given, shares, strict=True))
+        assert all(n >= need for n, need in zip(given, rows, strict=True))
+        assert given == [blocks[i] for i in range(len(rows))]
+
+
 def test_mix_of_no_rows_and_of_clashing_names(spark):
     docs = documents(spark, ["a", None, "b"], ["x", "y", None]).withColumnRenamed("lang", "mix_position")
     assert mixing.mix_sources(docs.limit(0)).count() == 0
