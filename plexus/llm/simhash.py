@@ -138,9 +138,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
+    """``docs`` with one row of each group of near duplicates: one with the smallest doc_id.
 
-    Rows of one doc_id stay or go together; rows without a doc_id stay.
+    Every row counts by its own text, so rows that repeat a doc_id or have none
+    are copies like any other; a row without a doc_id stays only if its whole
+    group has none.
     """
-    copies = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_doc"), "doc_id", "text", F.monotonically_increasing_id().alias("_row"))
+    rows = materialize(add_simhash(rows, shingle_words).drop("text"), "fingerprinted")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    prints = materialize(rows.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    groups = connected_components(link_fingerprints(prints.select("fingerprint", F.col("fingerprint").alias("doc_id")), max_bits))
+    kept = (
+        prints.join(groups, prints["fingerprint"] == groups["node"], "left")
+        .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first._row")
+    )
+    copies = rows.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select("_doc.*")

@@ -99,6 +99,14 @@ def test_contamination_matches_every_position(spark, block_words):
     assert none.count() == 0
 
 
+def test_one_row_stays_of_copies_that_share_or_lack_a_doc_id(spark):
+    a, b, c, d = (sentence(i, 200) for i in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d), (3, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == Counter([(1, a), (None, b), (2, c), (2, d)])
+
+
 # --- mixing
 
 def test_mix_stays_within_one_block_of_its_weights(spark):
