@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plexus.llm import contamination, labelled, mixing, quality, sharding, simhash
 from plexus.session import materialize
 
-#: Documents scored below this go. Well under 0.5, so that doubtful documents stay.
-KEEP_QUALITY = 0.2
+#: Documents scored below this go: the classifier finds them more likely bad than good.
+KEEP_QUALITY = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

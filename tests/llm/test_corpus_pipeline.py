@@ -1,6 +1,7 @@
 """Every stage on small invented rows, odd ones among them, and on an empty table."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -33,3 +34,11 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, scratch):
         nothing = stage(spark, nothing, scratch)
         assert nothing.count() == 0
         assert nothing.columns[:5] == docs.columns
+
+
+def test_documents_more_likely_bad_than_good_go(spark, scratch, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{i / 10}") for i in range(11)], "doc_id long, text string")
+    spark.createDataFrame([(0, 0), (10, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    scored = lambda docs, model: docs.withColumn("quality_score", F.col("text").cast("double"))
+    monkeypatch.setattr(corpus_pipeline.quality, "score_quality", scored)
+    assert {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, scratch).collect()} == set(range(5, 11))
