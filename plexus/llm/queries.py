@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm import contamination, fingerprints, labelled, mixing, quality, repeats, secrets, sharding, simhash, warc
+from plexus.llm import (
+    contamination, divergence, fill_middle, fingerprints, labelled, mixing, quality, quality_rules, repeats, secrets, sharding, simhash, warc,
+)
 from plexus.llm import toxicity as toxic_terms
 
 #: Labelled documents that a classifier is fitted on, at most.
@@ -124,3 +126,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).alias("n_removed"),
         F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words typical of each."""
+    return divergence.audit_sources(_read(spark, tables_dir, "documents").select("text", "lang", "source"), min_docs=30, top_terms=50)
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the new and the restored text."""
+    cut = fill_middle.fill_in_middle(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars", F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"),
+    )
+
+
+def junk_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it passes them."""
+    return quality_rules.apply_quality_rules(_read(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "rules.*")
