@@ -97,23 +97,45 @@ def without_usernames(pairings: DataFrame, erased: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ interest draws
 
+def permuted_index(i: Column, n: Column, key: Column) -> Column:
+    """Where a pseudo-random permutation of ``[0, n)``, chosen by ``key``, puts ``i``.
+
+    The index is split into a place in a nearly square grid of at least ``n``
+    cells, and each half is shifted in turn by a hash of the other (a Feistel
+    network), which permutes the cells. A result outside ``[0, n)``, rare since
+    fewer than ``sqrt(n)`` cells lie there, is permuted again until it falls
+    inside; as many repeats as there are such cells are enough.
+    """
+
+    def shifted(half: Column, other: Column, size: Column, turn: int) -> Column:
+        return F.pmod(half + F.pmod(F.xxhash64(key, F.lit(turn), other), size), size)
+
+    def permute(x: Column, columns: Column, rows: Column) -> Column:
+        column, row = x % columns, F.floor(x / columns)
+        return let(shifted(column, row, columns, 0), lambda c1: let(
+            shifted(row, c1, rows, 1), lambda r1: let(
+                shifted(c1, r1, columns, 2), lambda c2: shifted(r1, c2, rows, 3) * columns + c2)))
+
+    def inside(columns: Column, rows: Column) -> Column:
+        again = lambda x: F.aggregate(
+            F.sequence(F.lit(0).cast("long"), columns * rows - n), x,
+            lambda y, _: F.when(y < n, y).otherwise(permute(y, columns, rows)))
+        return let(permute(i, columns, rows), lambda x: F.when(x < n, x).otherwise(again(x)))
+
+    return let(F.ceil(F.sqrt(n)), lambda columns: let(F.ceil(n / columns), lambda rows: inside(columns, rows)))
+
+
 def sample_indices(n: Column, m: int, key: Column) -> Column:
     """``min(m, n)`` distinct pseudo-random indices in ``[0, n)``, keyed by ``key``.
 
-    Floyd's sampling: for each of the last ``m`` numbers below ``n``, draw an
-    index up to it, and take the number itself if that index is taken already.
-    Every subset is equally likely, and the work depends on ``m`` alone.
+    They are the first ``m`` of a permutation, so the work grows with ``m``
+    alone and no list of indices already taken is kept.
     """
 
     def pick(k: Column, nn: Column) -> Column:
-        none = F.array().cast("array<long>")
-        return F.when(nn > 0, F.aggregate(
-            F.sequence(F.greatest(nn - m, F.lit(0).cast("long")), nn - 1), none,
-            lambda taken, last: let(
-                F.pmod(F.xxhash64(k, last), last + 1),
-                lambda drawn: F.array_append(taken, F.when(F.array_contains(taken, drawn), last).otherwise(drawn)),
-            ),
-        )).otherwise(none)
+        zero = F.lit(0).cast("long")
+        drawn = F.transform(F.sequence(zero, F.lit(m - 1).cast("long")), lambda i: permuted_index(i, nn, k))
+        return F.when(nn > m, drawn).when(nn > 0, F.sequence(zero, nn - 1)).otherwise(F.array().cast("array<long>"))
 
     return let(key, lambda k: let(n.cast("long"), lambda nn: pick(k, nn)))
 
