@@ -139,7 +139,7 @@ def similarity_edges_merge(spark: SparkSession, tables_dir: str, threshold: floa
 def user_similarity(interest_rows: DataFrame, threshold: float = 0.1, k: int = 10) -> DataFrame:
     """``(a, b, similarity)`` between users by their topic sets."""
     memberships = interest_rows.select(F.col("user_id").alias("node"), F.col("topic").alias("item"))
-    return sim.overlap_pairs(memberships, threshold, top_k=k)
+    return sim.best_partners(memberships, threshold, k)
 
 
 def similar_users(spark: SparkSession, tables_dir: str, threshold: float = 0.1, k: int = 10,

@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import pytest
+
 from plexus.operators import similarity as sim
 
 
@@ -56,6 +58,28 @@ def test_splitting_a_common_item_loses_no_pair(spark):
         assert all(abs(got[p] - full[p]) < 1e-12 for p in got)
 
 
+@pytest.mark.parametrize("level_candidates", [1, 5000, 10**9])
+def test_partners_found_by_common_subsets_match_all_pairs(spark, level_candidates):
+    rng = random.Random(11)
+    sets = {f"u{i:02d}": set(rng.sample("abcdefghi", 5)) for i in range(40)}
+    sets |= {f"v{i:02d}": set(rng.sample("abcdefghi", rng.randint(1, 4))) for i in range(15)}
+    sets |= {f"w{i}": {"a", "b", "c"} for i in range(9)} | {"alone": {"z"}}
+    df = spark.createDataFrame([(n, i) for n, items in sets.items() for i in items] + [("none", None)], "node string, item string")
+    for k, threshold in ((1, 0.1), (3, 0.5)):
+        got = {(r.a, r.b): r.similarity for r in sim.best_partners(df, threshold, k, level_candidates).collect()}
+        want = _brute(sets, threshold, k)
+        assert got.keys() == want.keys()
+        assert all(abs(got[p] - want[p]) < 1e-12 for p in want)
+    assert sim.best_partners(df.limit(0), 0.1, 3).count() == 0
+
+
+def test_large_sets_find_partners_too(spark):
+    rng = random.Random(2)
+    sets = {f"n{i:02d}": {str(x) for x in rng.sample(range(40), 20)} for i in range(12)}
+    df = spark.createDataFrame([(n, i) for n, items in sets.items() for i in items], "node string, item string")
+    assert {(r.a, r.b) for r in sim.best_partners(df, 0.2, 2).collect()} == set(_brute(sets, 0.2, 2))
+
+
 def test_merge_keeps_old_edges(spark):
     stored = spark.createDataFrame([("a", "b", 0.5), ("a", "c", 0.4)], "a string, b string, similarity double")
     new = spark.createDataFrame([("a", "b", 0.9), ("b", "c", 0.3)], "a string, b string, similarity double")
