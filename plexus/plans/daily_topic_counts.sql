@@ -2,7 +2,7 @@
 WITH l AS (SELECT object_name, arg_max(posts, landed_at) AS posts FROM listings GROUP BY object_name),
 e AS (SELECT object_name, unnest(map_keys(posts)) AS sub, unnest(map_values(posts)) AS children FROM l),
 c AS (SELECT object_name, sub, unnest(children) AS ch FROM e)
-SELECT CAST(regexp_extract(object_name, '^reddit/daily_top_posts/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS post_date,
+SELECT TRY_CAST(regexp_extract(object_name, '^reddit/daily_top_posts/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS post_date,
        CASE WHEN sub IN ('AskReddit', 'DoesAnybodyElse', 'questions', 'ask', 'TrueAskReddit') THEN 'General Chat'
             WHEN sub = 'NoStupidQuestions' THEN 'Advice & Life'
             WHEN sub IN ('ExplainLikeImFive', 'askscience') THEN 'Science'

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,15 +42,20 @@ def read_listings(spark: SparkSession, root: str) -> DataFrame:
     ``object_name`` is the file's path below ``root``.
     """
     files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root, wholetext=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    folder = re.sub("^[a-zA-Z0-9]+:/*", "", root).strip("/")
     return files.select(
-        F.regexp_replace(path, rf"^.*?/\Q{folder}\E/", "").alias("object_name"),
+        path_below(root).alias("object_name"),
         F.from_json("value", schemas.LISTINGS["posts"].dataType).alias("posts"),
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def path_below(root: str) -> Column:
+    """The path below ``root`` of the file that a row was read from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = re.sub("^[a-zA-Z0-9]+:/*", "", root).strip("/")
+    return F.regexp_replace(path, rf"^.*?/\Q{folder}\E/", "")
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: bool | str) -> DataFrame:
     """CSV with a header, RFC 4180 quoting and values kept exactly as written."""
     return (
         spark.read.schema(schema)
@@ -60,6 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .options(**options)
         .csv(path)
     )
 
@@ -151,3 +157,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def partition_files(spark: SparkSession, root: str) -> dict[str, str]:
+    """The data file of each partition of a folder written with one partition column and one file for each value."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*=*/part-*")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    paths = [file.getPath() for file in files or []]
+    return {unescape(path.getParent().getName().split("=", 1)[1]): path.toString() for path in paths}
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target``, replacing a file there."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = fs.Path(source), fs.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target.getFileSystem(conf).mkdirs(target.getParent())
+    overwrite = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    overwrite[0] = fs.Options.Rename.OVERWRITE
+    fs.FileContext.getFileContext(source.toUri(), conf).rename(source, target, overwrite)

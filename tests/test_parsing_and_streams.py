@@ -80,7 +80,7 @@ def test_daily_stream_equals_batch_and_restarts(spark, scratch):
         ("2025-05-23/a.csv", "askscience", "p9"), ("2025-05-24/b.csv", "AskMen", "p4"),
         ("2025-05-24/b.csv", "AskMen", "p4")]
     cols = ["post_date", "topic", "posts", "objects"]
-    counts = spark.read.parquet(f"{out}/topic_counts").select(*cols)
+    counts = daily.current_topic_counts(spark, f"{out}/manifest").select(*cols)
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, daily.topic_counts(batch).select(*cols).collect()))
     ts = streamed.select("created_utc_ts").first()[0]
     assert ts.replace(tzinfo=None) == dt.datetime(2023, 11, 14, 22, 13, 20, 750000)

@@ -2,6 +2,10 @@
 
 import base64
 import datetime as dt
+import functools
+import pathlib
+
+from pyspark.sql import DataFrame
 
 from plexus import schemas
 from plexus.plans import forum
@@ -10,19 +14,51 @@ from plexus.streaming import daily
 NAME = "reddit/daily_top_posts/2024-05-01/posts.json"
 
 
-def listing(spark, day, ids):
-    posts = {"AskReddit": [{"data": {"id": i, "title": "made up for this test", "created_utc": 0.0}} for i in ids]}
-    return spark.createDataFrame([(NAME, dt.datetime(2024, 5, day), posts if ids else {})], "object_name string, landed_at timestamp, " \
-                                 "posts map<string, array<struct<data: struct<id: string, author: string, title: string, selftext: string, " \
-                                 "created_utc: double, num_comments: bigint, score: bigint, upvote_ratio: double>>>>")
+def listing(spark, day, ids, name=NAME):
+    """A made-up listing object that landed on a day of May; without ids it has no posts."""
+    posts = {"AskReddit": [{"data": {"id": i, "title": 'a, "quoted"\ntitle', "created_utc": 0.0}} for i in ids]} if ids else {}
+    return spark.createDataFrame([{"object_name": name, "landed_at": dt.datetime(2024, 5, day), "posts": posts}], schemas.LISTINGS)
+
 
+def csv_files(root):
+    return sorted(str(f.relative_to(root)) for f in pathlib.Path(root).rglob("*.csv"))
 
-def test_an_object_landed_again_without_posts_no_longer_counts(spark, scratch):
+
+def test_an_object_landed_again_without_posts_has_no_file_and_no_counts(spark, scratch):
     roots = f"{scratch}/posts", f"{scratch}/manifest"
-    for batch, (day, ids) in enumerate([(2, ["a", "b"]), (3, [])]):
-        daily.write_new_versions(listing(spark, day, ids), batch, *roots, f"{scratch}/counts")
-        assert daily.read_daily_output(spark, *roots).count() == len(ids)
-    assert spark.read.parquet(f"{scratch}/counts").count() == 0
+    other = NAME.replace("posts.json", "other.json")
+    daily.write_new_versions(listing(spark, 2, ["c"], other), 0, *roots)
+    for batch, (day, ids) in enumerate([(2, ["a", "b"]), (4, []), (3, ["late"]), (5, ["d"])], 1):
+        daily.write_new_versions(listing(spark, day, ids), batch, *roots)
+        held = {2: {"a", "b"}, 4: set(), 3: set(), 5: {"d"}}[day]
+        assert {r.id for r in daily.read_daily_output(spark, roots[0]).collect()} == held | {"c"}
+        assert csv_files(roots[0]) == ["2024-05-01/other.csv"] + ["2024-05-01/posts.csv"] * bool(held)
+        counts = daily.current_topic_counts(spark, roots[1]).collect()
+        assert [(str(r.post_date), r.posts, r.objects) for r in counts] == [("2024-05-01", 1 + len(held), 1 + bool(held))]
+
+
+def test_names_without_a_valid_date_do_not_stop_the_stream(spark, scratch):
+    names = ["x.json", "2025-02-31/y.json", "2025-02-28/z z+%41.json", "../../out.json", "2025-02-28/none.json"]
+    landed = [listing(spark, 2, [str(i)] if i < 4 else [], daily.DAILY_PREFIX + name) for i, name in enumerate(names)]
+    daily.land_listings(functools.reduce(DataFrame.union, landed), f"{scratch}/landing")
+    for _ in range(2):
+        daily.run_daily_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint", files_per_trigger=2)
+    found = {(r.output_name, r.id, r.title) for r in daily.read_daily_output(spark, f"{scratch}/out/posts").collect()}
+    title = 'a, "quoted"\ntitle'
+    assert found == {("x.csv", "0", title), ("2025-02-31/y.csv", "1", title), ("2025-02-28/z z+%41.csv", "2", title)}
+    assert csv_files(f"{scratch}/out/posts") == sorted(name for name, _, _ in found)
+    counts = daily.current_topic_counts(spark, f"{scratch}/out/manifest").collect()
+    assert {(str(r.post_date), r.posts) for r in counts} == {("None", 2), ("2025-02-28", 1)}
+
+
+def test_a_notified_object_without_posts_loses_its_file(spark, scratch):
+    payload = base64.b64encode(b'{"bucket": "b", "name": "%s"}' % NAME.encode()).decode()
+    push = spark.createDataFrame([({"data": payload, "message_id": "1", "publish_time": None}, None, "s", None)], schemas.NOTIFICATIONS)
+    for day, ids in ((2, ["a", "b"]), (3, [])):
+        push.write.mode("append").parquet(f"{scratch}/pushes")
+        daily.run_notified_posts(spark, f"{scratch}/pushes", listing(spark, day, ids), f"{scratch}/out", f"{scratch}/checkpoint")
+        assert daily.read_daily_output(spark, f"{scratch}/out/posts").count() == len(ids)
+        assert csv_files(f"{scratch}/out/posts") == ["2024-05-01/posts.csv"] * bool(ids)
 
 
 def test_a_payload_with_a_line_break_is_rejected(spark):
