@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus import schemas
 from plexus.operators import graph as g
 from plexus.operators import louvain as lv
+from plexus.operators import matching
 from plexus.operators import similarity as sim
 from plexus.operators import users
 from plexus.plans import forum, interests, questions
@@ -252,24 +253,9 @@ def match_questions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     graph = g.build(qs, rows)
     who = interests.build_users_latest(spark, tables_dir)
     shared = users.shared_interests(io.read_raw(spark, tables_dir, "pairings"), who, users.profiles(rows))
-    wanted = shared.where(F.size("shared_keywords") > 0).select(
-        "user_a", "user_b", F.explode("shared_keywords").alias("keyword"))
-    keyed = g.keyed_questions(qs).groupBy("question_key").agg(F.max("upvotes").alias("upvotes"))
-    # Questions with the same keywords match any pair equally well, so only the best k of each set can be proposed.
-    held = graph.edges["HAS_KEYWORD"].groupBy(F.col("src").alias("question_key")).agg(
-        F.array_sort(F.collect_set("dst")).alias("keywords"))
-    held = held.withColumn("set_id", F.sha2(F.to_json("keywords"), 256))
-    best = Window.partitionBy("set_id").orderBy(F.col("upvotes").desc_nulls_last(), F.col("question_key").asc())
-    held = held.join(keyed, "question_key", "left").withColumn("place", F.row_number().over(best)) \
-        .where(F.col("place") <= k).transform(materialize)
-    sets = held.where("place = 1").select("set_id", F.explode("keywords").alias("keyword"))
-    matched = wanted.join(sets, "keyword").groupBy("user_a", "user_b", "set_id").agg(F.count(F.lit(1)).alias("matched"))
-    matched = matched.join(held.select("set_id", "question_key", "upvotes"), "set_id")
+    wanted = materialize(shared.select(F.struct("user_a", "user_b").alias("seeker"), F.explode("shared_keywords").alias("keyword")))
+    upvotes = g.keyed_questions(qs).groupBy("question_key").agg(F.max("upvotes").alias("upvotes"))
+    held = graph.edges["HAS_KEYWORD"].groupBy(F.col("src").alias("question_key")).agg(F.collect_set("dst").alias("keywords"))
+    best = matching.best_questions(wanted, held.join(upvotes, "question_key", "left"), k)
     titles = graph.vertices["Question"].select(F.col("vertex_key").alias("question_key"), "title")
-    order = Window.partitionBy("user_a", "user_b").orderBy(
-        F.col("matched").desc(), F.col("upvotes").desc_nulls_last(), F.col("question_key").asc())
-    ranked = matched.withColumn("rank", F.row_number().over(order)) \
-        .where(F.col("rank") <= k)
-    return ranked.join(titles, "question_key", "left").select(
-        "user_a", "user_b", F.col("rank").cast("int").alias("rank"), "question_key", "title",
-        F.col("matched").cast("long").alias("matched"), "upvotes")
+    return best.join(titles, "question_key", "left").select("seeker.*", "rank", "question_key", "title", "matched", "upvotes")
