@@ -1,9 +1,9 @@
 """Test accounts: names list -> users, preferences and credential records.
 
-Account ids follow the names list's stored order. Positions are numbered
-without a single-task window: each partition counts its rows, a tiny table of
-per-partition offsets is summed, and every row adds its offset to its index
-within the partition. The n x n name combinations are generated per first
+Account ids follow the names list's stored order: by file, then by row within
+the file. Positions are numbered without a single-task window: a tiny table
+holds how many rows come before each file, and every row adds that to its index
+in the file. The n x n name combinations are generated per first
 name with ``sequence`` and an equi-join on the last name's position.
 """
 
@@ -23,7 +23,7 @@ FAVORITE_FLAG = {
 
 
 def with_position(df: DataFrame, col: str = "pos") -> DataFrame:
-    """Add the 0-based position of each row in stored (scan) order."""
+    """Add the 0-based position of each row in the order of the partitions."""
     tagged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id())
     per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,9 +33,21 @@ def with_position(df: DataFrame, col: str = "pos") -> DataFrame:
     ).drop("_mid", "_pid", "_off", "_first")
 
 
+def with_stored_position(df: DataFrame, col: str = "pos") -> DataFrame:
+    """Add the 0-based position of each row of a table of Parquet files: by file path, then by row in the file."""
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return tagged.join(offsets, "_file").withColumn(col, F.col("_off") + F.col("_row")).drop("_file", "_row", "_off")
+
+
 def generate_users(names: DataFrame, domain: str) -> DataFrame:
-    """``(id, firstName, lastName, username, email)`` for every first x last name pair."""
-    positioned = with_position(names)
+    """``(id, firstName, lastName, username, email)`` for every first x last name pair.
+
+    Names count from 0 in the order of their column ``pos``, or as they come without one.
+    """
+    positioned = names if "pos" in names.columns else with_position(names)
     n = positioned.select(F.count(F.lit(1))).scalar()
     firsts = positioned.select(F.col("pos").alias("i"), "firstName")
     lasts = positioned.select(F.col("pos").alias("j"), "lastName")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -221,30 +222,34 @@ GENERATION_SCHEMA = T.StructType(
 
 
 def generate(prompts: DataFrame, model_fn: Callable[[str], str], retries: int = 5,
-             backoff_seconds: float = 1.0) -> DataFrame:
+             backoff_seconds: float = 1.0, in_flight: int = 8) -> DataFrame:
     """Call ``model_fn`` once per prompt inside the executors, retrying failures.
 
-    After a failed call the task waits ``backoff_seconds * 2**attempt`` and
+    Each task keeps up to ``in_flight`` prompts going in threads of its own, so
+    one that waits does not hold up the others; ``model_fn`` must allow that.
+    After a failed call its thread waits ``backoff_seconds * 2**attempt`` and
     tries again; after ``retries`` failed attempts the response is null and the
     last error is kept. One ledger row per prompt records the outcome. The
     prompts are dealt over all shuffle partitions, since the calls are slow.
     """
 
+    def answer(title: str, category: str, prompt: str) -> tuple:
+        response, error, attempt = None, None, 0
+        for attempt in range(1, retries + 1):
+            try:
+                response, error = model_fn(prompt), None
+                break
+            except Exception as exc:  # the model call may fail in any way
+                error = f"{type(exc).__name__}: {exc}"
+                if attempt < retries:
+                    time.sleep(backoff_seconds * (2 ** attempt))
+        return title, category, attempt, pd.Timestamp.now(tz="UTC"), response, error
+
     def call_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for title, category, prompt in zip(batch["title"], batch["category"], batch["prompt"]):
-                response, error, attempt = None, None, 0
-                for attempt in range(1, retries + 1):
-                    try:
-                        response, error = model_fn(prompt), None
-                        break
-                    except Exception as exc:  # the model call may fail in any way
-                        error = f"{type(exc).__name__}: {exc}"
-                        if attempt < retries:
-                            time.sleep(backoff_seconds * (2 ** attempt))
-                rows.append((title, category, attempt, pd.Timestamp.now(tz="UTC"), response, error))
-            yield pd.DataFrame(rows, columns=GENERATION_SCHEMA.fieldNames())
+        with ThreadPoolExecutor(in_flight) as pool:
+            for batch in batches:
+                rows = list(pool.map(answer, batch["title"], batch["category"], batch["prompt"]))
+                yield pd.DataFrame(rows, columns=GENERATION_SCHEMA.fieldNames())
 
     partitions = int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = prompts.select("title", "category", "prompt").repartition(partitions, "category", "title")

@@ -52,16 +52,19 @@ def _trusted_rows(fk: ForumKeywords, top_n: int, blocklist: list[str] | None) ->
     )
 
 
+def trusted_questions(documents: DataFrame, top_n: int = 4) -> DataFrame:
+    """Trusted questions with up to ``top_n`` keywords after the length filter, from cleaned and de-duplicated posts."""
+    return cleaning.conform(_trusted_rows(forum_keywords(documents), top_n, blocklist=None), "reddit", schemas.REDDIT_TRUSTED_COLUMNS)
+
+
 def build_reddit_trusted(raw: DataFrame, top_n: int = 4) -> DataFrame:
-    """Trusted forum questions with up to ``top_n`` keywords after the length filter."""
-    rows = _trusted_rows(forum_keywords(cleaning.forum_documents(raw)), top_n, blocklist=None)
-    return cleaning.conform(rows, "reddit", schemas.REDDIT_TRUSTED_COLUMNS)
+    """Trusted forum questions of the historic collection."""
+    return trusted_questions(cleaning.forum_documents(raw), top_n)
 
 
 def build_current_questions(history: DataFrame, listings: DataFrame, top_n: int = 4) -> DataFrame:
     """Trusted forum questions of the historic collection and the daily listings, each in its latest version."""
-    documents = cleaning.current_forum_documents(history, listings)
-    return cleaning.conform(_trusted_rows(forum_keywords(documents), top_n, blocklist=None), "reddit", schemas.REDDIT_TRUSTED_COLUMNS)
+    return trusted_questions(cleaning.current_forum_documents(history, listings), top_n)
 
 
 def build_reddit_exploitation(raw: DataFrame, top_n: int = 3) -> DataFrame:

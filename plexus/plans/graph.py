@@ -93,7 +93,10 @@ def _with_titles(pairs: DataFrame, qvertices: DataFrame) -> DataFrame:
 def question_similarity(graph: g.Graph, threshold: float = 0.2, top_k: int | None = None,
                         block_sets: int = sim.BLOCK_SETS) -> DataFrame:
     memberships = graph.edges["HAS_KEYWORD"].select(F.col("src").alias("node"), F.col("dst").alias("item"))
-    pairs = sim.overlap_pairs(memberships, threshold, top_k, block_sets)
+    if top_k is None:
+        pairs = sim.overlap_pairs(memberships, threshold, block_sets=block_sets)
+    else:
+        pairs = sim.best_partners(memberships, threshold, top_k)
     return _with_titles(pairs, graph.vertices["Question"])
 
 

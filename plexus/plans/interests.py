@@ -127,7 +127,7 @@ def favorite_questions(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def generated_accounts(spark: SparkSession, tables_dir: str, domain: str = "example.com") -> DataFrame:
     from plexus.operators import accounts
 
-    return accounts.generate_users(io.read_raw(spark, tables_dir, "person_names"), domain)
+    return accounts.generate_users(accounts.with_stored_position(io.read_raw(spark, tables_dir, "person_names")), domain)
 
 
 def generate_users(spark: SparkSession, tables_dir: str, out: str | None = None,

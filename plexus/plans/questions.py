@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plexus import schemas
@@ -102,40 +102,40 @@ def topic_keyword_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_keyword_pairs_of(build_all_questions(spark, tables_dir))
 
 
-def _stage_counts(source: str, read: DataFrame, kept: DataFrame, deduped: DataFrame,
-                  written: DataFrame) -> DataFrame:
-    def n(df: DataFrame):
-        return df.select(F.count(F.lit(1))).scalar()
-
-    spark = read.sparkSession
-    return spark.range(1).select(
-        F.lit(source).alias("source"),
-        n(read).alias("read"),
-        n(kept).alias("after_filters"),
-        n(deduped).alias("after_dedupe"),
-        n(written).alias("written"),
-    )
-
-
 def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows kept at each cleaning stage of the four source jobs."""
-    reddit_raw = io.read_raw(spark, tables_dir, "reddit_history")
-    posts = cleaning.flatten_reddit(reddit_raw)
-    kept = cleaning.forum_posts_kept(posts)
-    reddit = _stage_counts("reddit", posts, kept, cleaning.dedupe_forum_posts(cleaning.with_doc_text(kept)),
-                           forum.build_reddit_trusted(reddit_raw))
-
-    items = cleaning.flatten_site_pages(io.read_raw(spark, tables_dir, "site_pages"))
-    items_kept = cleaning.site_items_kept(items)
-    items_deduped = cleaning.dedupe_site_items(items_kept)
-    sites = _stage_counts("stack_exchange", items, items_kept, items_deduped, items_deduped)
-
-    trivia_raw = io.read_raw(spark, tables_dir, "trivia_batches")
-    elements = cleaning.flatten_trivia(trivia_raw)
-    decoded_kept = cleaning.trivia_kept(cleaning.decode_trivia(elements))
-    trivia_deduped = cleaning.dedupe_trivia(decoded_kept)
-    trivia = _stage_counts("trivia", elements, decoded_kept, trivia_deduped, trivia_deduped)
-
-    pairs = cleaning.flatten_qa(qa.build_qa_records(spark, tables_dir))
-    wiki = _stage_counts("wikipedia", pairs, pairs, pairs, pairs)
-    return reddit.unionByName(sites).unionByName(trivia).unionByName(wiki)
+    """Rows kept at each cleaning stage of the four source jobs.
+
+    The rows are counted as they pass while each trusted table is written, so
+    no source is read or cleaned a second time for it.
+    """
+    counters: dict[tuple[str, str], Observation] = {}
+
+    def counted(source: str, stage: str, rows: DataFrame) -> DataFrame:
+        counters[source, stage] = Observation(f"{source} {stage}")
+        return rows.observe(counters[source, stage], F.count(F.lit(1)).alias("rows"))
+
+    raw = lambda name: io.read_raw(spark, tables_dir, name)
+    posts = counted("reddit", "read", cleaning.flatten_reddit(raw("reddit_history")))
+    posts = counted("reddit", "after_filters", cleaning.forum_posts_kept(posts))
+    posts = counted("reddit", "after_dedupe", cleaning.dedupe_forum_posts(cleaning.with_doc_text(posts)))
+    materialize(counted("reddit", "written", forum.trusted_questions(posts)), "trusted-reddit")
+
+    items = counted("stack_exchange", "read", cleaning.flatten_site_pages(raw("site_pages")))
+    items = counted("stack_exchange", "after_filters", cleaning.site_items_kept(items))
+    items = counted("stack_exchange", "after_dedupe", cleaning.dedupe_site_items(items))
+    materialize(counted("stack_exchange", "written", cleaning.stack_exchange_questions(items)), "trusted-stack-exchange")
+
+    elements = counted("trivia", "read", cleaning.flatten_trivia(raw("trivia_batches")))
+    elements = counted("trivia", "after_filters", cleaning.trivia_kept(cleaning.decode_trivia(elements)))
+    elements = counted("trivia", "after_dedupe", cleaning.dedupe_trivia(elements))
+    materialize(counted("trivia", "written", sources.trivia_questions(elements)), "trusted-trivia")
+
+    # Generated pairs pass every stage.
+    materialize(counted("wikipedia", "written", qa.build_wikipedia_trusted(spark, tables_dir)), "trusted-wikipedia")
+
+    stages = ["read", "after_filters", "after_dedupe", "written"]
+    rows = [
+        (source, *[counters.get((source, stage), counters[source, "written"]).get["rows"] for stage in stages])
+        for source in ("reddit", "stack_exchange", "trivia", "wikipedia")
+    ]
+    return spark.createDataFrame(rows, "source string, read long, after_filters long, after_dedupe long, written long")

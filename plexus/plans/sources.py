@@ -78,7 +78,12 @@ def trivia_questions_decoded(raw: DataFrame) -> DataFrame:
 
 
 def build_trivia_trusted(raw: DataFrame) -> DataFrame:
-    rows = trivia_questions_decoded(raw).select(
+    return trivia_questions(trivia_questions_decoded(raw))
+
+
+def trivia_questions(decoded: DataFrame) -> DataFrame:
+    """Trusted questions from decoded, complete and de-duplicated trivia elements."""
+    rows = decoded.select(
         F.col("category").alias("topic"),
         tx.content_id(F.col("question")).alias("id"),
         F.col("question").alias("title"),

@@ -58,15 +58,15 @@ def test_splitting_a_common_item_loses_no_pair(spark):
         assert all(abs(got[p] - full[p]) < 1e-12 for p in got)
 
 
-@pytest.mark.parametrize("level_candidates", [1, 5000, 10**9])
-def test_partners_found_by_common_subsets_match_all_pairs(spark, level_candidates):
+@pytest.mark.parametrize("level_lookups", [1, 2000, 10**9])
+def test_partners_found_by_common_subsets_match_all_pairs(spark, level_lookups):
     rng = random.Random(11)
     sets = {f"u{i:02d}": set(rng.sample("abcdefghi", 5)) for i in range(40)}
     sets |= {f"v{i:02d}": set(rng.sample("abcdefghi", rng.randint(1, 4))) for i in range(15)}
     sets |= {f"w{i}": {"a", "b", "c"} for i in range(9)} | {"alone": {"z"}}
     df = spark.createDataFrame([(n, i) for n, items in sets.items() for i in items] + [("none", None)], "node string, item string")
     for k, threshold in ((1, 0.1), (3, 0.5)):
-        got = {(r.a, r.b): r.similarity for r in sim.best_partners(df, threshold, k, level_candidates).collect()}
+        got = {(r.a, r.b): r.similarity for r in sim.best_partners(df, threshold, k, level_lookups).collect()}
         want = _brute(sets, threshold, k)
         assert got.keys() == want.keys()
         assert all(abs(got[p] - want[p]) < 1e-12 for p in want)

@@ -1,11 +1,15 @@
 import datetime as dt
+import os
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from plexus import schemas
 from plexus.operators import graph as g
 from plexus.operators import users
+from plexus.plans import interests
 
 DAYS = [dt.date(2025, 1, d) for d in (1, 2, 3, 5)]
 
@@ -83,3 +87,13 @@ def test_deleted_users_leave_every_stored_table(spark):
     ], "edge_type string, src string, dst string")
     assert sorted((r.label, r.vertex_key) for r in g.without_vertices(vertices, deleted).collect()) == [("Keyword", "2"), ("User", "1")]
     assert sorted(r.edge_type for r in g.without_edges(edges, deleted).collect()) == ["HAS_KEYWORD", "INTERESTED_IN_KEYWORD"]
+
+
+def test_accounts_are_numbered_by_file_and_row(spark, scratch):
+    names = [f"n{i}" for i in range(40)]  # made-up names; the second file is far larger, so Spark reads it first
+    for part, own in enumerate((names[:3], names[3:39], names[39:])):
+        table = pa.table({"firstName": own, "lastName": [n * 2000 if part == 1 else n for n in own]})
+        os.makedirs(f"{scratch}/person_names.parquet", exist_ok=True)
+        pq.write_table(table, f"{scratch}/person_names.parquet/part-{part:05d}.parquet", row_group_size=7)
+    made = interests.generate_users(spark, scratch).where("id % 41 = 0").orderBy("id").collect()
+    assert [r.firstName for r in made] == names
