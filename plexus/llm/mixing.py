@@ -4,24 +4,21 @@ The mix is a sequence of slots that each take one block of documents. With
 weight ``w``, the k-th block of a source (from 0) is released at slot
 ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Giving each slot to
 the released block that is due first keeps every source within one block of
-its target at any point of the mix. Weights are taken as exact fractions, so
-this holds for any number of slots and for sources of any size.
+its target at any point of the mix.
+
+The slots are planned in ranges, all at once. How many blocks each source gave
+before a range is only known once the range before it is planned, so it is
+guessed first: those due first were given. Ranges that start from a wrong guess
+are planned again from where the range before them ended, until all fit
+together.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from fractions import Fraction
-from heapq import heapify, heappop, heappush
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plexus.session import materialize
+from plexus.session import Rounds, materialize
 
 #: Name under which documents without a source are mixed.
 NO_SOURCE = "(none)"
@@ -29,105 +26,87 @@ NO_SOURCE = "(none)"
 ROWS_PER_PART = 5_000
 #: Blocks of one source whose slots are stored in one row.
 RUN_BLOCKS = 4096
+#: Slots that are planned together.
+RANGE_SLOTS = 1024
+#: Weights are taken as whole shares of this.
+WHOLE = 10**9
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in exactly the proportion of the weights as they are written in decimals."""
-    exact = [Fraction(repr(float(w))) for w in weights]
-    common = math.lcm(*[x.denominator for x in exact])
-    return [x.numerator * (common // x.denominator) for x in exact]
-
-
-def deal_slots(shares: Sequence[int], needs: Sequence[int], end: int) -> Iterator[int]:
-    """The source of each slot before ``end``; the first ``needs`` blocks of each source are due by then."""
-    total = sum(shares)
-    given = [0] * len(shares)
+def _bound(value: str, name: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and calls it ``name`` in ``body``."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
 
-    def due(i: int) -> int:
-        slot = -(-(given[i] + 1) * total // shares[i])
-        return min(slot, end) if given[i] < needs[i] else slot
 
-    ready = [(due(i), i) for i in range(len(shares))]
-    heapify(ready)
-    waiting: list[tuple[int, int]] = []
-    for slot in range(end):
-        while waiting and waiting[0][0] <= slot:
-            i = heappop(waiting)[1]
-            heappush(ready, (due(i), i))
-        i = heappop(ready)[1]
-        yield i
-        given[i] += 1
-        heappush(waiting, (given[i] * total // shares[i], i))
+def _next_block(given: str, share: str, slot: str) -> str:
+    """SQL for when a source's next block is due and which source ``i`` it is, or null if it isn't released before ``slot``."""
+    return f"if({given} * total < {slot} * {share}, struct((({given} + 1) * total + {share} - 1) div {share} AS due, i, {given} AS k), NULL)"
 
 
-def plan_length(shares: Sequence[int], needs: Sequence[int]) -> tuple[int, Counter]:
-    """Slots of a mix that holds the needed blocks of every source and little more, and the blocks each source gives."""
-    total = sum(shares)
+#: Blocks that each source gave before slot ``first``, if those due first were given.
+_GUESS = _bound(
+    "transform(shares, s -> first * s div total)", "least", _bound(
+        f"transform(least, (k, i) -> {_next_block('k', 'shares[i]', 'first')})", "next", _bound(
+            "get(array_sort(filter(next, x -> x IS NOT NULL)), cast(first - aggregate(least, 0L, (n, k) -> n + k) AS int) - 1)", "last",
+            "transform(least, (k, i) -> if(next[i] <= last, k + 1, k))")))
+#: Gives each slot from ``first`` to ``last`` to the released block that is due first.
+_PLAN = f"""aggregate(
+    sequence(first, last), struct(start AS given, cast(array() AS array<struct<i: int, k: bigint>>) AS blocks),
+    (done, slot) -> {_bound(
+        f"array_min(transform(done.given, (k, i) -> {_next_block('k', 'shares[i]', '(slot + 1)')}))", "b",
+        "struct(transform(done.given, (k, i) -> if(i = b.i, k + 1, k)) AS given, array_append(done.blocks, struct(b.i AS i, b.k AS k)) AS blocks)")}
+)"""
 
-    def least(end: int) -> list[int]:
-        return [max(n, end * s // total) for s, n in zip(shares, needs, strict=True)]
 
-    low = max((n - 1) * total // s + 1 for s, n in zip(shares, needs, strict=True))
-    high = max(-(-n * total // s) for s, n in zip(shares, needs, strict=True))
-    end = low + bisect_left(range(low, high), True, key=lambda e: sum(least(e)) <= e)
-    while True:
-        given = Counter(deal_slots(shares, needs, end))
-        late = sum(max(0, n - given[i]) for i, n in enumerate(least(end)))
-        if not late:
-            return end, given
-        end += late
-
-
-def _plan(block_rows: int):
-    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["_name", "_run", "_given", "_slots"]
-        sizes = sorted(row for batch in batches for row in batch.itertuples(index=False, name=None))
-        if not sizes:
-            return
-        names, rows, weights = zip(*sizes, strict=True)
-        shares, needs = whole_shares(weights), [-(-n // block_rows) for n in rows]
-        end, given = plan_length(shares, needs)
-        slots: list[list[int]] = [[] for _ in names]
-        runs, done = [0] * len(names), []
-        for slot, i in enumerate(deal_slots(shares, needs, end)):
-            slots[i].append(slot)
-            if len(slots[i]) == RUN_BLOCKS:
-                done.append((names[i], runs[i], given[i], slots[i]))
-                slots[i] = []
-                runs[i] += 1
-            if len(done) == 100:
-                yield pd.DataFrame(done, columns=columns)
-                done = []
-        done += [(names[i], runs[i], given[i], left) for i, left in enumerate(slots) if left]
-        yield pd.DataFrame(done, columns=columns)
-
-    return plan
-
-
-def plan_mix(sizes: DataFrame, block_rows: int) -> DataFrame:
+def plan_mix(sizes: DataFrame, block_rows: int, range_slots: int = RANGE_SLOTS) -> DataFrame:
     """The slots of each source's blocks, in runs of ``RUN_BLOCKS``, with the number of blocks it gives in all.
 
-    ``sizes`` has ``name``, ``rows`` and ``weight``. Every row of every source is
-    in the mix, which is hardly longer than that takes; a source that runs out
-    before the others starts again from its first row.
+    ``sizes`` has ``name``, ``rows`` and ``weight``. The mix is just long enough
+    for every row of every source; a source that runs out before the others
+    starts again from its first row. The work is the number of slots times that
+    of sources, spread over the ranges.
     """
-    one = sizes.select("name", "rows", "weight").repartition(1)
-    return materialize(one.mapInPandas(_plan(block_rows), "_name string, _run long, _given long, _slots array<long>"), "mix-plan")
+    sources = sizes.select("name", F.ceil(F.col("rows") / block_rows).alias("blocks"), "weight")
+    listed = (
+        sources.agg(F.array_sort(F.collect_list(F.struct("name", "blocks", "weight"))).alias("sources"))
+        .withColumn("weights", F.expr("aggregate(sources, 0D, (t, s) -> t + s.weight)"))
+        .withColumn("shares", F.expr(f"transform(sources, s -> greatest(1L, cast(round(s.weight / weights * {WHOLE}) AS bigint)))"))
+        .withColumn("total", F.expr("aggregate(shares, 0L, (t, s) -> t + s)"))
+        .withColumn("slots", F.expr("array_max(zip_with(sources, shares, (s, share) -> (s.blocks * total + share - 1) div share))"))
+    )
+    listed = materialize(listed, "mix-sources")
+    ranges = (
+        listed.select("shares", "total", "slots", F.explode(F.expr(f"sequence(0L, (slots - 1) div {range_slots})")).alias("range"))
+        .repartition("range")
+        .selectExpr("range", "shares", "total", f"range * {range_slots} AS first", f"least((range + 1) * {range_slots}, slots) - 1 AS last")
+    )
+    plan = lambda some: some.withColumn("plan", F.expr(_PLAN)).select(*ranges.columns, "start", "plan.*")
+    rounds = Rounds(sizes.sparkSession, "mix-ranges")
+    planned = rounds.write(plan(ranges.withColumn("start", F.expr(_GUESS))))
+    while True:
+        before = planned.select((F.col("range") + 1).alias("range"), F.col("given").alias("reached"))
+        wrong = planned.join(before, "range").where("start != reached").select(*ranges.columns, F.col("reached").alias("start"))
+        if wrong.isEmpty():
+            break
+        planned = rounds.write(planned.join(wrong, "range", "left_anti").unionByName(plan(wrong)))
+    names = listed.select(F.posexplode("sources").alias("i", "source")).select("i", F.col("source.name").alias("_name"))
+    blocks = planned.select("first", F.posexplode("blocks").alias("place", "block")).select("block.*", (F.col("first") + F.col("place")).alias("slot"))
+    runs = blocks.groupBy("i", F.expr(f"k div {RUN_BLOCKS}").alias("_run")).agg(F.array_sort(F.collect_list("slot")).alias("_slots"))
+    given = blocks.groupBy("i").agg(F.count("*").alias("_given"))
+    return materialize(runs.join(given, "i").join(names, "i").drop("i"), "mix-plan")
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, *, flatten: float = 0.9, block_rows: int = 8,
-    cycle_slots: int = 1000, seed: int = 42,
+    docs: DataFrame, weights: dict[str, float] | None = None, *, flatten: float = 0.9, block_rows: int = 8, seed: int = 42,
 ) -> DataFrame:
     """``docs`` with ``mix_position``, from 0 without gaps, and ``mix_epoch``.
 
     Sorted by position, the rows hold every source in proportion to its weight,
     never a block of ``block_rows`` or more away from it. Without ``weights``, a
-    source weighs its share of the rows to the power of ``flatten``; a source
+    source weighs its share of the blocks to the power of ``flatten``; a source
     missing from ``weights`` gets the smallest weight given. Weights must be
-    above 0. ``cycle_slots`` is accepted from older callers and has no effect. Every row is in the mix at least once, and the
-    rows of a source that is too small for its weight come again in further
-    epochs. Inside a source, rows follow a seeded hash of ``doc_id``. Rows
+    above 0 and are taken in billionths of their sum. Every row is in the mix at
+    least once, and the rows of a source that is too small for its weight come
+    again in further epochs. Inside a source, rows follow a seeded hash of ``doc_id``. Rows
     without a source count as one source. Columns named like the two new ones
     are replaced. An empty table gives an empty mix.
     """
@@ -143,7 +122,7 @@ def mix_sources(
     offsets = counts.select("_name", "_part", "rows", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
     sizes = counts.groupBy(F.col("_name").alias("name")).agg(F.sum("rows").alias("rows"))
     if weights is None:
-        weight = F.pow(F.col("rows") / F.lit(max(total, 1)), F.lit(flatten))
+        weight = F.pow(F.ceil(F.col("rows") / block_rows), F.lit(flatten))
     else:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         weight = F.coalesce(given[F.col("name")], F.lit(min(weights.values()))).cast("double")

@@ -113,7 +113,7 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
     sources = ["big"] * 300 + ["mid"] * 90 + ["small"] * 7 + [None] * 3
     docs = documents(spark, [f"t{i}" for i in range(400)], sources)
     weights = {"big": 0.5, "mid": 0.3, "small": 0.15, mixing.NO_SOURCE: 0.05}
-    mixed = sorted(mixing.mix_sources(docs, weights, block_rows=4, cycle_slots=100).collect(), key=lambda r: r.mix_position)
+    mixed = sorted(mixing.mix_sources(docs, weights, block_rows=4).collect(), key=lambda r: r.mix_position)
     assert [r.mix_position for r in mixed] == list(range(len(mixed)))
     assert {r.doc_id for r in mixed} == set(range(400))
     given = Counter()
@@ -140,18 +140,28 @@ def test_mix_keeps_uneven_weights_and_very_small_sources(spark):
         assert all(abs(given[s] - w * slot) < 1 for s, w in weights.items())
 
 
-def test_mix_plan_holds_for_any_weights():
-    rng = np.random.default_rng(5)
-    for _ in range(150):
-        rows = (rng.pareto(0.6, rng.integers(1, 40)) * 3 + 1).astype(int).clip(1, 3000).tolist()
-        shares = mixing.whole_shares([n**0.9 for n in rows])
-        end, blocks = mixing.plan_length(shares, rows)
-        given, total = [0] * len(rows), sum(shares)
-        for slot, source in enumerate(mixing.deal_slots(shares, rows, end), 1):
-            given[source] += 1
-            assert all(abs(n * total - s * slot) < total for n, s in zip(given, shares, strict=True))
-        assert all(n >= need for n, need in zip(given, rows, strict=True))
-        assert given == [blocks[i] for i in range(len(rows))]
+def slow_plan(shares, needs):
+    """Slot by slot, the released block that is due first."""
+    total, given, order = sum(shares), [0] * len(shares), []
+    for slot in range(max(-(-n * total // s) for n, s in zip(needs, shares, strict=True))):
+        ready = [(-(-(k + 1) * total // s), i) for i, (k, s) in enumerate(zip(given, shares, strict=True)) if k * total // s <= slot]
+        order.append(min(ready)[1])
+        given[order[-1]] += 1
+        assert all(abs(n * total - s * (slot + 1)) < total for n, s in zip(given, shares, strict=True))
+    return order
+
+
+@pytest.mark.parametrize("case", range(10))
+def test_mix_planned_in_ranges_is_that_of_a_single_pass(spark, case):
+    rng = np.random.default_rng(case)
+    rows = (rng.pareto(0.6, [1, 2, 3, 39, 25, 12][case % 6]) * 3 + 1).astype(int).clip(1, 300).tolist()
+    weights = [float(n**0.9) if case % 2 else float(rng.random() + 0.01) for n in rows]
+    sizes = spark.createDataFrame([(f"s{i:02d}", n, w) for i, (n, w) in enumerate(zip(rows, weights, strict=True))], "name string, rows long, weight double")
+    plan = mixing.plan_mix(sizes, 1, range_slots=[16, 7, 64][case % 3]).collect()
+    slots = {r._name: r._slots for r in plan}
+    order = slow_plan([round(w / sum(weights) * mixing.WHOLE) for w in weights], rows)
+    assert slots == {f"s{i:02d}": [t for t, j in enumerate(order) if j == i] for i in range(len(rows))}
+    assert all(r._given == len(r._slots) >= rows[int(r._name[1:])] and r._run == 0 for r in plan)
 
 
 def test_mix_of_no_rows_and_of_clashing_names(spark):
