@@ -5,22 +5,22 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[str], np.ndarray]:
     """Whole texts and 0/1 labels of at most ``rows`` labelled documents, picked by a hash of doc_id.
 
+    A rare label gets up to half of the sample, if there are so many of it.
     ``rows`` bounds both the broadcast of the picked ids and what the driver
     holds to fit a model. Rows without a label or a text are passed over.
     """
-    picked = (
-        labels.where(F.col(label).isin(0, 1))
-        .select("doc_id", F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(rows)
-    )
+    labelled = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    first = lambda value: labelled.where(F.col("label") == value).orderBy(*order).limit(rows)
+    place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    picked = first(0).unionByName(first(1)).withColumn("place", place).orderBy(F.col("place") > rows // 2, *order).limit(rows).drop("place")
     found = (
         docs.where(F.col("text").isNotNull())
         .select("doc_id", "text")

@@ -9,6 +9,7 @@ together with how far the text shrinks at all, becomes a calibrated score.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -58,14 +59,18 @@ def measure(text: str, compressors: list[zstandard.ZstdCompressor]) -> tuple[flo
 
 
 def fit(texts: Sequence[str], labels: np.ndarray, dictionary_bytes: int = 65536, level: int = 3) -> dict:
-    """Dictionaries from one half of the labelled texts and the calibration from the other half."""
+    """Dictionaries from one half of the labelled texts and the calibration from the other half.
+
+    A hash of the text decides the half, so copies of a text are never in both.
+    """
     model: dict = {"level": level}
+    half = np.array([zlib.crc32(t.encode()) % 2 for t in texts], dtype=bool)
     for side, value in (("good", 1), ("bad", 0)):
-        own = [t for t, y in zip(texts[::2], labels[::2], strict=True) if y == value]
+        own = [t for t, y, later in zip(texts, labels, half, strict=True) if y == value and not later]
         model[side] = build_dictionary(own, dictionary_bytes, level)
     compressors = _compressors(model)
-    x = np.array([measure(t, compressors) for t in texts[1::2]]).reshape(-1, 3)
-    return model | {"curve": fit_sigmoid(x, labels[1::2])}
+    x = np.array([measure(t, compressors) for t, later in zip(texts, half, strict=True) if later]).reshape(-1, 3)
+    return model | {"curve": fit_sigmoid(x, labels[half])}
 
 
 def score_quality(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:

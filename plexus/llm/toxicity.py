@@ -10,8 +10,11 @@ calibrated score.
 from __future__ import annotations
 
 import math
+import unicodedata
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -37,7 +40,12 @@ _FOLD |= {c: None for c in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)}  # in
 
 
 def fold(text: str) -> str:
-    """Lower-case text with look-alikes and digits as letters, and a space for every other ASCII sign."""
+    """Lower-case text with look-alikes and digits as letters, and a space for every other ASCII sign.
+
+    Full-width and mathematical letters become plain ones, and accents go.
+    """
+    if not text.isascii():
+        text = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
     return f" {text.lower().translate(_FOLD)} "
 
 
@@ -96,12 +104,20 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     """Log of the lexicon weight per thousand characters of the text, 0 without hits."""
     if not text or not len(automaton):
         return 0.0
-    hits, excused = [], []
-    for end, (length, weight) in automaton.iter(fold(text)):
-        (excused if weight is None else hits).append((end - length + 1, end, weight))
-    if excused:
-        hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b, _ in excused)]
-    return math.log1p(1000 * sum(w for _, _, w in hits) / (len(text) + 200))
+    hits, excused = {}, set()
+    # A 1 stands for an i or an l, so texts with one are read both ways.
+    for reading in {text, text.replace("1", "l")}:
+        for end, (length, weight) in automaton.iter(fold(reading)):
+            if weight is None:
+                excused.add((end - length + 1, end))
+            else:
+                hits[end - length + 1, end] = weight
+    # Of the phrases that start up to a place, how far the longest reaches.
+    phrases = sorted(excused)
+    reach = list(accumulate((end for _, end in phrases), max))
+    inside = lambda start, end: (i := bisect_right(phrases, (start, math.inf))) and reach[i - 1] >= end
+    weight = sum(w for at, w in sorted(hits.items()) if not inside(*at))
+    return math.log1p(1000 * weight / (len(text) + 200))
 
 
 def fit(texts: Sequence[str], labels: np.ndarray, exceptions: Sequence[str] = EXCEPTIONS) -> dict:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,8 +29,9 @@ RECORD = "record_id string, record_type string, target_uri string, refers_to str
 
 
 def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path of a URI, the short form ``file:/path`` included."""
-    return pyarrow.fs.FileSystem.from_uri("file:///" + uri[6:].lstrip("/") if uri.startswith("file:/") else uri)
+    """The file system and path of a URI, with the names that Hadoop has for them: ``file:/path`` and ``s3a://``."""
+    uri = re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", uri))
+    return pyarrow.fs.FileSystem.from_uri(uri)
 
 
 def encode_record(record_id: str, record_type: str, uri: str | None, refers_to: str | None, payload: bytes) -> bytes:
@@ -158,7 +160,9 @@ def archive_pages(pages: DataFrame, *, revisit_bytes: int = 1000, folder: str |
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     large = F.length("payload") >= revisit_bytes
-    hashed = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.when(large, F.sha2("payload", 256)))
+    # Small pages get a key of their own, which spreads them over all tasks and matches nothing.
+    own = F.concat_ws(":", F.lit("small"), "page_id", "url")
+    hashed = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.when(large, F.sha2("payload", 256)).otherwise(own))
     slim = pages.select("page_id", payload.alias("payload")).where(large).select("page_id", F.sha2("payload", 256).alias("digest"))
     kept = slim.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))

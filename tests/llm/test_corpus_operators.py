@@ -203,10 +203,20 @@ def test_toxicity_finds_disguised_words_and_spares_exceptions(spark):
     texts = rude + [sentence(i + 1000, 40) for i in range(80)]
     model = toxicity.fit(texts, np.array([1.0] * 40 + [0.0] * 80), exceptions=("blorp fish",))
     assert set(model["lexicon"]) == {" blorp "}
-    asked = ["BL0RP off", "blоrp", "a nice blorp fish", "plain words", *ODD]
+    found = ["BL0RP off", "blоrp", "b1orp", "ｂｌｏｒｐ", "blórp", "a blorp fish, a blorp"]
+    asked = found + ["a nice blorp fish", "plain words", "blorp fish " * 20000, *ODD]
     rows = toxicity.score_toxicity(documents(spark, asked), model).orderBy("doc_id").collect()
-    assert [r.toxicity >= 0.5 for r in rows] == [True, True] + [False] * (len(asked) - 2)
-    assert rows[4].toxicity == rows[5].toxicity
+    assert [r.toxicity >= 0.5 for r in rows] == [True] * len(found) + [False] * (len(asked) - len(found))
+    assert rows[len(found) + 3].toxicity == rows[len(found) + 4].toxicity
+
+
+def test_a_rare_label_fills_up_to_half_of_the_sample(spark):
+    docs = documents(spark, [f"text {i}" for i in range(300)])
+    labels = spark.createDataFrame([(i, int(i % 30 == 0)) for i in range(300)] + [(301, None), (302, 7)], "doc_id long, toxic int")
+    for rows, rare in ((16, 8), (100, 10)):
+        texts, picked = labelled.labelled_sample(docs, labels, "toxic", rows)
+        assert (len(texts), picked.sum()) == (rows, rare)
+        assert all(y == (int(t.split()[1]) % 30 == 0) for t, y in zip(texts, picked, strict=True))
 
 
 def test_quality_tells_held_out_texts_apart(spark):
