@@ -22,7 +22,7 @@ SUBREDDIT_TOPICS = {
     "AskEngineers": "Engineering",
 }
 
-# Q&A site -> topic; other sites such as cooking, travel or philosophy map to Other.
+# Q&A site -> topic.
 SITE_TOPICS = {
     "stackoverflow": "Tech",
     "softwareengineering": "Tech",

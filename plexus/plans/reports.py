@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plexus import schemas
@@ -26,8 +26,7 @@ def readback_report(table: str, df: DataFrame, samples: int = 10) -> DataFrame:
     site_col = "original_topic" if "original_topic" in df.columns else "subreddit"
     parts.append(df.groupBy(site_col).agg(F.count(F.lit(1)).cast("string").alias("value")).select(
         F.lit(table).alias("table"), F.lit("site").alias("section"), F.col(site_col).alias("item"), "value"))
-    order = Window.orderBy("id")
-    sample = df.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= samples)
+    sample = df.orderBy("id").limit(samples)
     parts.append(sample.select(F.lit(table).alias("table"), F.lit("sample").alias("section"),
                                F.col("id").alias("item"),
                                F.to_json(F.struct("topic", "title", "keywords")).alias("value")))
@@ -78,8 +77,8 @@ def dataset_catalog(spark: SparkSession, tables_dir: str, root: str = "lake", ow
     """
     entries = spark.createDataFrame(
         _catalog_entries(owner),
-        "source string, zone string, file_name string, location string, owner string, description string,"
-        " update_frequency string, tags array<string>",
+        "source string, zone string, dataset string, location string, owner string, description string,"
+        " refreshed string, tags array<string>",
     )
     stages = questions.cleaning_counts(spark, tables_dir)
     raw_rows = None
@@ -98,10 +97,10 @@ def dataset_catalog(spark: SparkSession, tables_dir: str, root: str = "lake", ow
                                     F.lit(None).cast("long").alias("rows")))
     )
     catalog = entries.join(measured, ["source", "zone"], "left").select(
-        "source", "zone", "file_name",
-        F.concat(F.lit(root.rstrip("/") + "/"), F.col("location")).alias("path_or_target"),
-        "owner", "description", "update_frequency", "tags",
-        F.round(F.coalesce(F.col("share"), F.lit(1.0)) * 100).cast("int").alias("data_quality_score"),
+        "source", "zone", "dataset",
+        F.concat(F.lit(root.rstrip("/") + "/"), F.col("location")).alias("location"),
+        "owner", "description", "refreshed", "tags",
+        F.round(F.coalesce(F.col("share"), F.lit(1.0)) * 100).cast("int").alias("quality"),
         F.col("rows").alias("records"),
     )
     out = out or run_folder(spark, "catalog")
