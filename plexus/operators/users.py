@@ -246,6 +246,23 @@ def pairs_who_met(pairings: DataFrame, users: DataFrame) -> DataFrame:
     return pairs.join(ra, "user_a").join(rb, "user_b")
 
 
+def user_records(users: DataFrame, exports: DataFrame, pairings: DataFrame, interests: DataFrame) -> DataFrame:
+    """Everything stored about each of ``users``: ``user_id``, ``dataset`` and the whole row as JSON in ``record``.
+
+    A meeting counts for both users who took part, known by their username; one
+    with oneself counts once. Repeated rows stay repeated.
+    """
+    iso = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    record = lambda df: F.to_json(F.struct(*df.columns), iso).alias("record")
+    user_id = F.coalesce(F.col("doc_key.id").cast("string"), tx.content_id(F.col("doc_key.name")))
+    profiles = exports.select(user_id.alias("user_id"), F.lit("user_exports").alias("dataset"), record(exports))
+    names = users.where(F.col("username").isNotNull()).groupBy("username").agg(F.min("user_id").alias("user_id"))
+    took_part = F.explode(F.array_distinct(F.array("user_a", "user_b"))).alias("username")
+    meetings = pairings.select(took_part, F.lit("pairings").alias("dataset"), record(pairings)).join(names, "username")
+    drawn = interests.select("user_id", F.lit("user_topic_keywords").alias("dataset"), record(interests))
+    return profiles.unionByName(meetings.drop("username")).unionByName(drawn).join(users.select("user_id"), "user_id", "left_semi")
+
+
 def shared_interests(pairings: DataFrame, users: DataFrame, user_profiles: DataFrame) -> DataFrame:
     """Shared topics and keywords of every pair of users who met, with overlaps."""
     pa = user_profiles.select(F.col("user_id").alias("uid_a"), F.col("topics").alias("ta"), F.col("keywords").alias("ka"))

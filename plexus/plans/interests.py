@@ -115,6 +115,15 @@ def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_history(io.read_raw(spark, tables_dir, "user_exports"))
 
 
+def user_data_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """All that is stored about each user, for access requests; one folder of JSON Lines for each user under ``out``."""
+    exports, pairings = (io.read_raw(spark, tables_dir, name) for name in ("user_exports", "pairings"))
+    records = users.user_records(build_users_latest(spark, tables_dir), exports, pairings, build_interests(spark, tables_dir))
+    out = out or run_folder(spark, "user-data")
+    records.repartition("user_id").write.mode("overwrite").partitionBy("user_id").json(out)
+    return spark.read.schema("user_id string, dataset string, record string").json(out).select("user_id", "dataset", "record")
+
+
 def favorite_questions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Questions about the favourites that two users who met have in common."""
     who = build_users_latest(spark, tables_dir)

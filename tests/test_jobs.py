@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import json
 import pathlib
 import tempfile
 
@@ -139,6 +140,18 @@ def test_matched_questions_hold_most_shared_keywords(spark, tables):
     assert found[:3] == [(i, "quartz lantern", 3) for i in (1, 2, 3)] and len(found) == 4 and found[3][2] <= 3
 
 
+def test_an_access_request_gets_every_record_once_for_each_user(spark, tables, scratch):
+    found = interests.user_data_export(spark, tables, f"{scratch}/export").collect()
+    records = [(r.user_id, r.dataset, json.loads(r.record)) for r in found]
+    met = {name: sorted(rec["pairing_id"] for who, kind, rec in records if who == md5(name) and kind == "pairings") for name in ("ann", "bob", "cyd")}
+    assert met == {"ann": [0, 1, 2, 3, 4], "bob": [0, 1], "cyd": []}
+    own = [rec for who, kind, rec in records if who == md5("cyd") and kind == "user_exports"]
+    assert own == [{"snapshot_date": "2025-03-01", "doc_key": {"name": "cyd"}, "username": "cyd", "sports": "False", "tech": "False", "video": "False"}]
+    assert {rec["paired_at"] for _, kind, rec in records if kind == "pairings"} == {"2025-03-01T00:00:00.000000Z"}
+    assert sum(kind == "user_topic_keywords" for _, kind, _ in records) == 3 * 5
+    assert len(list(pathlib.Path(f"{scratch}/export").glob("user_id=*"))) == 3
+
+
 def test_reports_describe_the_written_tables(spark, tables, scratch):
     report = {(r.table, r.section, r.item): r.value for r in reports.trusted_readback_report(spark, tables).collect()}
     assert report["reddit", "rows", "total"] == "6" and report["stack_exchange", "site", "movies"] == "1"
