@@ -60,7 +60,7 @@ def erase_deleted_users(spark: SparkSession, tables_dir: str, out: str | None =
         "pairings": (pairings, users.without_usernames(pairings, users.erased_usernames(exports, deleted))),
     }
     if graph:
-        vertices, edges = (io.read_table(spark, f"{graph}/{name}") for name in ("vertices", "edges"))
+        vertices, edges = (io.read_stored(spark, f"{graph}/{name}") for name in ("vertices", "edges"))
         cleaned |= {"vertices": (vertices, without_vertices(vertices, deleted)), "edges": (edges, without_edges(edges, deleted))}
     count = lambda df: df.select(F.count(F.lit(1))).scalar()
     report = None

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from plexus import schemas
 from plexus.session import materialize
 
+#: Empty file that marks a stored version as complete.
+COMPLETE = "_COMPLETE"
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
@@ -78,24 +81,60 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     writer.save(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """Number, folder and completeness of every version stored below ``path``, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in fs.globStatus(pattern) or []]
+    return sorted((int(f.getName().split("-")[1]), f.toString(), path_exists(spark, f"{f.toString()}/{COMPLETE}")) for f in folders)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a table kept by ``upsert_table``, or None if there is none.
+
+    A plain table at ``path`` counts as the version before the first.
+    """
+    complete = [folder for _, folder, whole in _versions(spark, path) if whole]
+    if complete:
+        return read_table(spark, complete[-1])
+    plain = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*.parquet")
+    files = plain.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(plain)
+    return read_table(spark, path) if files else None
+
+
 def upsert_table(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Merge ``df`` into the table at ``path``: rows of a known key replace the stored ones, other stored rows stay.
 
-    ``df`` has each key once, without nulls. The merged table is staged under the
-    checkpoint folder first, since a table can't be read while it is replaced.
+    ``df`` has each key once, without nulls. The merged table is written to a
+    folder of its own below ``path`` and marked as complete at the end, so
+    readers keep the version before it until then, also if the run fails. Earlier
+    versions stay until their owner removes them. One run at a time may write.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
+    stored = read_stored(spark, path)
+    if stored is not None:
         df = materialize(df)
-        df = materialize(read_table(spark, path).join(df.select(*keys), keys, "left_anti").unionByName(df))
-    write_table(df, path)
-    return read_table(spark, path)
+        df = stored.join(df.select(*keys), keys, "left_anti").unionByName(df)
+    versions = _versions(spark, path)
+    folder = f"{path}/version-{versions[-1][0] + 1 if versions else 1:06d}"
+    df.write.parquet(folder)
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(mark)
+    return read_table(spark, folder)
 
 
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Create or replace a named catalog table stored as Parquet at ``path``."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Write ``df`` as Parquet to ``path``, then point the named catalog table to it.
+
+    With a new path for each run, a run that fails leaves the named table as it was.
+    A managed table can't be replaced, since its rows would be deleted with it.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; give another name, or drop it first")
+    write_table(df, path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path, "parquet")
 
 
 def write_csv(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
