@@ -205,13 +205,14 @@ def flatten_trivia(raw: DataFrame) -> DataFrame:
     return raw.select(F.inline("results"))
 
 
-def decode_trivia(elements: DataFrame) -> DataFrame:
-    """Decode HTML references in question and answers, once."""
+def decode_trivia(elements: DataFrame, *more: str) -> DataFrame:
+    """Decode HTML references in question and answers, once; keep the columns ``more`` as they are."""
     return elements.select(
         "category",
         tx.unescape_html(F.col("question")).alias("question"),
         tx.unescape_html(F.col("correct_answer")).alias("correct_answer"),
         tx.unescape_html_array(F.col("incorrect_answers")).alias("incorrect_answers"),
+        *more,
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plexus import schemas
 from plexus.functions import text as tx
-from plexus.operators import cleaning, qa
+from plexus.operators import cleaning, evidence, qa
 from plexus.plans.sources import question_keywords
 from plexus.session import run_folder
 from plexus.sources import io
@@ -169,3 +169,8 @@ def article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return articles.select(qa.article_category(F.col("source_file")).alias("category")).rollup("category").agg(
         F.count(F.lit(1)).alias("articles")
     )
+
+
+def answer_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article sentence that best backs each sentence of the generated answers, so that unsupported claims can be held back."""
+    return evidence.answer_evidence(build_qa_records(spark, tables_dir))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import functools
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plexus import schemas
-from plexus.operators import cleaning, rewordings
+from plexus.functions import topics
+from plexus.operators import cleaning, rejects, rewordings, topic_guess
 from plexus.operators.graph import keyed_questions
 from plexus.plans import forum, qa, sources
 from plexus.session import materialize, run_folder
 from plexus.sources import io
 
+log = logging.getLogger(__name__)
+
 QUESTION_COLUMNS = [f.name for f in schemas.QUESTION.fields]
 
 
@@ -139,3 +143,39 @@ def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         for source in ("reddit", "stack_exchange", "trivia", "wikipedia")
     ]
     return spark.createDataFrame(rows, "source string, read long, after_filters long, after_dedupe long, written long")
+
+
+def rejected_questions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every collected question that the cleaning jobs drop, with the reason.
+
+    The quarantine table at ``out`` also holds all collected fields, as JSON in
+    ``item``, so that a repaired question can be collected again from there.
+    """
+    raw = lambda name: io.read_raw(spark, tables_dir, name)
+    posts = rejects.numbered(cleaning.flatten_reddit(raw("reddit_history")))
+    cleaned = materialize(cleaning.dedupe_forum_posts(cleaning.with_doc_text(cleaning.forum_posts_kept(posts))), "cleaned-posts")
+    trusted = materialize(forum.trusted_questions(cleaned.drop("_row")).select("id"), "trusted-ids")
+    parts = [
+        rejects.rejected_posts(posts, cleaned.select("id", "_row"), trusted),
+        rejects.rejected_site_items(rejects.numbered(cleaning.flatten_site_pages(raw("site_pages")))),
+        rejects.rejected_trivia(rejects.numbered(cleaning.flatten_trivia(raw("trivia_batches")))),
+    ]
+    out = out or run_folder(spark, "quarantine")
+    io.write_table(functools.reduce(DataFrame.unionByName, parts), out)
+    return io.read_table(spark, out).drop("item")
+
+
+def suggest_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A real topic for every question filed under 'Other', learned from the wording of all others.
+
+    How many questions a model gets right that hasn't seen them is logged.
+    """
+    asked = keyed_questions(build_all_questions(spark, tables_dir)).where("topic IS NOT NULL")
+    worded = topic_guess.worded(asked).groupBy(F.col("question_key").alias("key")).agg(
+        F.min("title").alias("title"), F.min("topic").alias("topic"), F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
+    worded = materialize(worded, "worded-questions")
+    known, unnamed = worded.where(F.col("topic") != topics.DEFAULT_TOPIC), worded.where(F.col("topic") == topics.DEFAULT_TOPIC)
+    report = topic_guess.held_out_share(known).first()
+    log.info("right topics for %s of %d held-out questions; %s by naming the commonest", report["right"], report["questions"], report["commonest"])
+    found = topic_guess.suggest(known, unnamed.select("key", "words"))
+    return unnamed.select("key", "title").join(found, "key").select(F.col("key").alias("question_key"), "title", "suggested_topic", "score")
