@@ -70,3 +70,7 @@ def test_a_named_table_moves_only_to_a_written_path(spark, scratch):
     moved = io.publish_table(table.withColumn("more", F.lit("z")), "made_up_scores", f"{scratch}/third")
     assert moved.columns == spark.table("made_up_scores").columns == ["a", "v", "more"]
     spark.sql("DROP TABLE made_up_scores")
+    table.write.saveAsTable("made_up_managed")
+    with pytest.raises(ValueError, match="managed"):
+        io.publish_table(table, "made_up_managed", f"{scratch}/fourth")
+    spark.sql("DROP TABLE made_up_managed")
