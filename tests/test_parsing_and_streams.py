@@ -1,11 +1,15 @@
 import base64
 import datetime as dt
 import json
+import shutil
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from plexus import schemas
 from plexus.operators import qa
+from plexus.plans import streams
 from plexus.streaming import daily
 
 
@@ -84,3 +88,19 @@ def test_daily_stream_equals_batch_and_restarts(spark, scratch):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, daily.topic_counts(batch).select(*cols).collect()))
     ts = streamed.select("created_utc_ts").first()[0]
     assert ts.replace(tzinfo=None) == dt.datetime(2023, 11, 14, 22, 13, 20, 750000)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_notifications_landed_as_one_file_or_as_a_folder(spark, scratch, files):
+    # Push envelopes made up for the test.
+    now = dt.datetime(2025, 5, 24, tzinfo=dt.timezone.utc)
+    good = _b64({"bucket": "b", "name": "reddit/daily_top_posts/2025-05-23/x.json"})
+    df = spark.createDataFrame([((good, f"m{i}", None), None, "sub", now) for i in range(6)], schemas.NOTIFICATIONS)
+    target = f"{scratch}/notifications.parquet"
+    if files == 1:
+        df.coalesce(1).write.parquet(f"{scratch}/written")
+        shutil.copy(next(Path(f"{scratch}/written").glob("part-*")), target)
+    else:
+        df.repartition(files).write.parquet(target)
+    got = streams.notification_status(spark, scratch, f"{scratch}/out").collect()
+    assert sorted((r["message_id"], r["status"]) for r in got) == [(f"m{i}", "accepted") for i in range(6)]
