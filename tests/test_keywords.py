@@ -50,6 +50,14 @@ def test_clean_text_and_blocklist(spark):
     assert kept == ["someone", "2024 2025"]
 
 
+def test_stop_words_are_looked_up_in_a_hash_set(spark):
+    df = spark.createDataFrame([(["a", "the", "cat", None, "a", "cat"],), ([],), (None,)], "t array<string>")
+    stop = [*tx.default_stop_words()]
+    kept = df.select(tx.remove_words(F.col("t"), stop).alias("k"), tx.remove_words(F.col("t"), []).alias("all"))
+    assert [tuple(r) for r in kept.collect()] == [(["cat", "cat"], ["a", "the", "cat", "a", "cat"]), ([], []), (None, None)]
+    assert "INSET" in df.select(tx.remove_words(F.col("t"), stop))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _textrank_py(tokens, rounds=30, d=0.85):
     vertices = list(dict.fromkeys(tokens))
     nbr = {v: set() for v in vertices}
