@@ -3,7 +3,9 @@ import random
 
 import pytest
 
+from plexus import schemas
 from plexus.operators import similarity as sim
+from plexus.plans import graph, questions
 
 
 def _brute(sets, threshold, top_k=None):
@@ -87,3 +89,15 @@ def test_merge_keeps_old_edges(spark):
     assert merged == {("a", "b"): (0.9, True), ("a", "c"): (0.4, False), ("b", "c"): (0.3, True)}
     again = sim.merge_edges(sim.merge_edges(stored, new).select("a", "b", "similarity"), new)
     assert {(r["a"], r["b"]): r["similarity"] for r in again.collect()} == {k: v[0] for k, v in merged.items()}
+
+
+def test_stored_edges_come_from_the_questions_built_once(spark, monkeypatch, scratch):
+    made = [("reddit", "1", ["a", "b"]), ("reddit", "2", ["a", "c"]), ("trivia", "3", ["a", "b"])]
+    blank = dict.fromkeys(f.name for f in schemas.QUESTION.fields)
+    qs = spark.createDataFrame([{**blank, "source": s, "id": i, "title": i, "keywords": k} for s, i, k in made], schemas.QUESTION)
+    built = []
+    monkeypatch.setattr(questions, "build_all_questions", lambda *_: built.append(1) or qs)
+    # With one partner each, the new run has no edge from 1 to 2 unless 2 takes 1.
+    got = {(r.question_a, r.question_b): (r.similarity, r.in_new) for r in graph.similarity_edges_merge(spark, scratch, k=1).collect()}
+    assert got == {("reddit||1", "reddit||2"): (0.5, True), ("reddit||1", "trivia||3"): (1.0, True)}
+    assert len(built) == 1
