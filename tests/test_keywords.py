@@ -42,6 +42,28 @@ def test_top_terms_then_length_filter(spark, top_n, expected):
     assert got == expected
 
 
+def test_only_terms_that_begin_with_a_kept_term_are_counted(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up words; "all" is in every document, so terms that begin with it outweigh it.
+    texts = ["all " + " ".join(rng.choice("pqrstuvw") for _ in range(rng.randint(0, 9))) for _ in range(60)]
+    grams = [{" ".join(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)} for w in map(str.split, texts)]
+    counts = {t: sum(t in g for g in grams) for t in set().union(*grams)}
+    best = sorted((t for t in counts if counts[t] >= 3), key=lambda t: (-counts[t], t))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    terms = keywords.document_terms(docs, "id", "text", stop_words=[])
+    for size in (5, 12, 40, 10_000):
+        vocab = keywords.vocabulary(terms, vocab_size=size)
+        assert [(r["term"], r["df"]) for r in vocab.collect()] == [(t, counts[t]) for t in best[:size]]
+        heavy = [t for t in best[:size] if counts[t] < len(texts)]
+        expected = {(i, n + 1, t) for i, g in enumerate(grams)
+                    for n, t in enumerate(sorted(g & set(heavy), key=lambda t: (counts[t], t))[:4])}
+        assert {(r["id"], r["rank"], r["term"]) for r in keywords.ranked_terms(terms, vocab, 4).collect()} == expected
+    shuffled = keywords.ranked_terms(terms, vocab, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in shuffled
+
+
 def test_clean_text_and_blocklist(spark):
     df = spark.createDataFrame([("Don't café-bar?",)], "t string")
     assert df.select(tx.clean_text(F.col("t"))).first()[0] == "dont cafbar"
