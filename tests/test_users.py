@@ -55,6 +55,19 @@ def test_draw_interests_rules(spark):
     assert sorted(map(str, rows)) == sorted(map(str, again))
 
 
+def test_draws_are_spread_over_tasks(spark, monkeypatch):
+    sizes = spark.createDataFrame([(n, f"key {n}") for n in (0, 1, 5, 40, 41, 3000)], "n long, key string")
+    rows = users.draw_rows(sizes, "n", 10, "key", "i").groupBy("n").agg(F.sort_array(F.collect_list("i")).alias("i"))
+    listed = sizes.where("n > 0").select("n", F.sort_array(users.sample_indices(F.col("n"), 10, F.col("key"))).alias("i"))
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, listed.collect()))
+
+    monkeypatch.setattr(users, "USERS_TOGETHER", 10)
+    pool = spark.createDataFrame([(f"t{t}", f"k{k}") for t in range(12) for k in range(20)], "topic string, keyword string")
+    who = spark.range(70).select(F.col("id").cast("string").alias("user_id"), F.lit("a").alias("name")).distinct()
+    drawn = users.draw_interests(who, pool).withColumn("task", F.spark_partition_id())
+    assert drawn.select("task").distinct().count() == 7
+
+
 def test_accounts_and_hmac(spark):
     names = spark.createDataFrame([("Ann", "Lee "), ("Bo", None), ("Ann", "Lee ")], schemas.PERSON_NAMES)
     made = accounts.generate_users(names, "example.com").orderBy("id").collect()
