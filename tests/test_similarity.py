@@ -101,3 +101,14 @@ def test_stored_edges_come_from_the_questions_built_once(spark, monkeypatch, scr
     got = {(r.question_a, r.question_b): (r.similarity, r.in_new) for r in graph.similarity_edges_merge(spark, scratch, k=1).collect()}
     assert got == {("reddit||1", "reddit||2"): (0.5, True), ("reddit||1", "trivia||3"): (1.0, True)}
     assert len(built) == 1
+
+
+def test_lookups_of_few_sets_are_spread_over_tasks(spark, monkeypatch):
+    dealt = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(sim, "TASK_LOOKUPS", 10)
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *cols: dealt.append(n) or repartition(df, n, *cols))
+    sets = {f"n{i}": {f"t{i % 5}", f"t{i % 7}", f"t{i % 3}"} for i in range(30)}
+    df = spark.createDataFrame([(n, t) for n, ts in sets.items() for t in ts], "node string, item string")
+    assert {(r.a, r.b) for r in sim.best_partners(df, 0.2, 2).collect()} == set(_brute(sets, 0.2, 2))
+    assert max(dealt) > 1
