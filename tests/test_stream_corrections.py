@@ -4,11 +4,13 @@ import base64
 import datetime as dt
 import functools
 import pathlib
+import time
 
 from pyspark.sql import DataFrame
 
 from plexus import schemas
 from plexus.plans import forum
+from plexus.sources import io
 from plexus.streaming import daily
 
 NAME = "reddit/daily_top_posts/2024-05-01/posts.json"
@@ -37,6 +39,21 @@ def test_an_object_landed_again_without_posts_has_no_file_and_no_counts(spark, s
         assert [(str(r.post_date), r.posts, r.objects) for r in counts] == [("2024-05-01", 1 + len(held), 1 + bool(held))]
 
 
+def test_many_files_move_at_once_and_replace_older_ones(spark, scratch):
+    root = pathlib.Path(scratch)
+    (root / "new").mkdir()
+    (root / "out/7").mkdir(parents=True)
+    for i in range(600):
+        (root / f"new/{i}").write_text(f"new {i}")
+    (root / "out/7/7.csv").write_text("old")
+    start = time.monotonic()
+    io.move_files(spark, [(f"{scratch}/new/{i}", f"{scratch}/out/{i % 10}/{i}.csv") for i in range(600)])
+    assert time.monotonic() - start < 10
+    assert {f.relative_to(root / "out").as_posix(): f.read_text() for f in (root / "out").rglob("*.csv")} == {
+        f"{i % 10}/{i}.csv": f"new {i}" for i in range(600)}
+    assert not list((root / "new").iterdir())
+
+
 def test_names_without_a_valid_date_do_not_stop_the_stream(spark, scratch):
     names = ["x.json", "2025-02-31/y.json", "2025-02-28/z z+%41.json", "../../out.json", "2025-02-28/none.json"]
     landed = [listing(spark, 2, [str(i)] if i < 4 else [], daily.DAILY_PREFIX + name) for i, name in enumerate(names)]
