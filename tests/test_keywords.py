@@ -1,3 +1,6 @@
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +115,19 @@ def test_unescape_html_once(spark):
     df = spark.createDataFrame([("&quot;Dune&quot;",), ("it&#039;s",), ("it&apos;s",), ("&amp;lt;",), (None,)], "t string")
     got = [r[0] for r in df.select(tx.unescape_html(F.col("t"))).collect()]
     assert got == ['"Dune"', "it's", "it's", "&lt;", None]
+
+
+def test_cleaning_keeps_the_listed_characters_and_is_faster_than_a_list_of_ranges(spark, scratch):
+    every = "".join(map(chr, [*range(0x3000), *range(0xFF00, 0xFF70), 0x1D400, 0x1F600]))
+    kept = re.sub("[^a-zA-Z0-9 \t\n\x0b\f\r]+", "", every).lower()
+    assert spark.createDataFrame([(every,)], "t string").select(tx.clean_text(F.col("t"))).first()[0] == kept
+    spark.range(2000).select(F.repeat(F.concat("id", F.lit(" It's a plain text, isn't it?")), 200).alias("t")).write.parquet(f"{scratch}/texts")
+    texts = spark.read.parquet(f"{scratch}/texts")
+
+    def seconds(cleaned):
+        start = time.monotonic()
+        texts.agg(F.sum(F.length(cleaned))).collect()
+        return time.monotonic() - start
+
+    ranges = F.lower(F.regexp_replace("t", r"[^a-zA-Z0-9 \t\n\x0B\f\r]+", ""))
+    assert 2 * min(seconds(tx.clean_text(F.col("t"))) for _ in range(3)) < min(seconds(ranges) for _ in range(3))
