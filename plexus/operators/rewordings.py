@@ -3,38 +3,53 @@
 Two titles repeat each other if the words they share make up enough of the
 words found in either. Titles with the same words are taken together first. The
 rest is a prefix-filtered join: with the words of each title ordered by rarity,
-two titles alike enough must share one of their first few, rare words. The join
-key also holds the size of the smaller word set, which splits common words.
+two titles alike enough must share three of their first few, rare words. Far
+fewer titles share three words than one, so hardly any others meet. The join key
+also holds the size of the smaller word set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plexus.functions import text as tx
+from plexus.functions.exprs import let
 from plexus.operators.components import connected_components
 from plexus.session import materialize
 
+#: Sets are looked up by three words if these are among so many first ones at most.
+MOST_FIRST_WORDS = 12
+
+def _keys(threshold: float) -> Column:
+    """Hashes of every three of the first ``rare`` words of a set of ``n``; of every one where three would give too many.
+
+    Two sets alike enough, the smaller one of ``smaller`` words, have one in common.
+    """
+    n, smaller = F.col("n"), F.col("smaller")
+    shared = lambda size: F.ceil((smaller + size) * (threshold / (1 + threshold)) - 1e-9).cast("int")
+    longest = F.floor(smaller / threshold + 1e-9) - smaller + 3
+    by_three = (shared(smaller) >= 3) & (longest <= MOST_FIRST_WORDS)
+    threes = let(F.slice("rare", 1, n - shared(n) + 3), lambda w: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.flatten(F.transform(
+            F.sequence(i + 1, F.size(w) - 2), lambda j: F.transform(
+                F.sequence(j + 1, F.size(w) - 1), lambda k: F.xxhash64(F.get(w, i), F.get(w, j), F.get(w, k))))))))
+    return F.when(by_three, threes).otherwise(F.transform(F.slice("rare", 1, n - shared(n) + 1), lambda w: F.xxhash64(w)))
+
 
 def similar_word_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a, b`` of ``sets(name, words)`` whose shared words are at least ``threshold`` of all their words.
 
     Each set has a name of its own and distinct words; no pair is missed.
     """
-    least = lambda n: F.ceil(F.lit(threshold) * n - 1e-9).cast("int")
     single = sets.select("name", F.explode("words").alias("word"))
     uses = single.groupBy("word").agg(F.count("*").alias("uses"))
-    ordered = single.join(uses, "word").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("rare"))
-    size = F.size("rare")
-    first = ordered.select("name", size.alias("n"), F.posexplode(F.slice("rare", 1, size - least(size) + 1)).alias("place", "of"))
-    first = first.select("name", "n", "place", "of.word")
-    a = first.select(F.col("name").alias("a"), F.col("n").alias("smaller"), F.col("place").alias("pa"), "word")
-    b = first.select(F.col("name").alias("b"), "n", F.col("place").alias("pb"), "word", F.explode(F.sequence(least(F.col("n")), "n")).alias("smaller"))
-    # From their first shared word on, both sets must have enough words left.
-    left = F.least(F.col("smaller") - F.col("pa"), F.col("n") - F.col("pb"))
-    enough = left * (1 + threshold) + 1e-9 >= threshold * (F.col("smaller") + F.col("n"))
-    pairs = a.join(b, ["word", "smaller"]).where(enough & ((F.col("smaller") < F.col("n")) | (F.col("a") < F.col("b"))))
+    ordered = single.join(uses, "word").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("uses", "word")))["word"].alias("rare"))
+    ordered = materialize(ordered.withColumn("n", F.size("rare")), "words-by-rarity")
+    a = ordered.withColumn("smaller", F.col("n"))
+    b = ordered.withColumn("smaller", F.explode(F.sequence(F.ceil(F.col("n") * threshold - 1e-9).cast("int"), "n")))
+    a, b = (side.select(F.col("name").alias(x), F.col("n").alias(f"n_{x}"), "smaller", F.explode(_keys(threshold)).alias("key")) for x, side in (("a", a), ("b", b)))
+    pairs = a.join(b, ["key", "smaller"]).where((F.col("smaller") < F.col("n_b")) | (F.col("a") < F.col("b")))
     words = lambda name: sets.select(F.col("name").alias(name), F.col("words").alias(f"words_{name}"))
     both = pairs.select("a", "b").distinct().join(words("a"), "a").join(words("b"), "b")
     alike = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))

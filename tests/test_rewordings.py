@@ -2,7 +2,9 @@ import itertools
 import random
 import re
 
-from plexus.operators.rewordings import repeated_questions
+from pyspark.sql import functions as F
+
+from plexus.operators.rewordings import _keys, repeated_questions
 
 
 def _words(title):
@@ -37,3 +39,11 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     for threshold in (0.8, 0.5):
         assert {tuple(r) for r in repeated_questions(table, threshold).collect()} == _plain(rows, threshold)
     assert repeated_questions(table.limit(0)).count() == 0
+
+
+def test_titles_that_share_two_rare_words_are_not_compared(spark):
+    rare = list("abcdefghij")
+    others = {"one word differs": [*rare[:2], "x", *rare[3:]], "two words shared": [*rare[:2], *"qrstuvwx"]}
+    sets = spark.createDataFrame([("title", rare), *others.items()], "name string, rare array<string>")
+    keys = dict(sets.select("name", "rare", F.size("rare").alias("n"), F.size("rare").alias("smaller")).select("name", _keys(0.8)).collect())
+    assert {name: bool({*keys["title"]} & {*keys[name]}) for name in others} == {"one word differs": True, "two words shared": False}
