@@ -1,9 +1,11 @@
 import itertools
 import random
+import re
 
 import pytest
 
 from plexus import schemas
+from plexus.operators import graph as g
 from plexus.operators import similarity as sim
 from plexus.plans import graph, questions
 
@@ -60,6 +62,26 @@ def test_splitting_a_common_item_loses_no_pair(spark):
         assert all(abs(got[p] - full[p]) < 1e-12 for p in got)
 
 
+def test_pairs_are_not_gathered_after_they_are_made(spark, capsys):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y")], "node string, item string")
+    pairs = sim.overlap_pairs(df, 0.2)
+    assert {(r.a, r.b) for r in pairs.collect()} == {("a", "b"), ("b", "c")}
+    pairs.explain("simple")
+    plan = capsys.readouterr().out
+    # Holders of an item are counted; the pairs are not gathered again.
+    assert set(re.findall(r"Aggregate\(keys=\[(\w+)", plan)) == {"item"}
+
+
+def test_all_pairs_of_questions_have_their_titles(spark):
+    made = [("1", "One?", ["a", "b"]), ("2", None, ["a", "c"]), ("3", "Three?", ["a", "b"]), ("4", "Four?", ["z"])]
+    blank = dict.fromkeys(f.name for f in schemas.QUESTION.fields)
+    qs = spark.createDataFrame([{**blank, "source": "trivia", "id": i, "title": t, "keywords": k} for i, t, k in made], schemas.QUESTION)
+    none = spark.createDataFrame([], "user_id string, name string, topic string, keywords array<string>")
+    assert {tuple(r) for r in graph.question_similarity(g.build(qs, none)).collect()} == {
+        ("trivia||1", "trivia||2", "One?", None, 0.5), ("trivia||1", "trivia||3", "One?", "Three?", 1.0),
+        ("trivia||2", "trivia||3", None, "Three?", 0.5)}
+
+
 @pytest.mark.parametrize("level_lookups", [1, 2000, 10**9])
 def test_partners_found_by_common_subsets_match_all_pairs(spark, level_lookups):
     rng = random.Random(11)
